@@ -54,12 +54,16 @@ def ascii_digits(c: str | Column) -> Column:
     return keep_if_matches(c, r"^[0-9]+$")
 
 
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+
+
 def parse_integer(c: str | Column, type_: str = "bigint") -> Column:
     """The integer the text spells (surrounding whitespace allowed), else NULL.
 
     Fractions, exponents and out-of-range values give NULL.
     """
-    return col_(c).try_cast(type_)
+    c = col_(c)
+    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, F.lit(" \t\n\r\f\u000b")).try_cast(type_))
 
 
 def parse_number(c: str | Column) -> Column:
