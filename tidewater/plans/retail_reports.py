@@ -197,7 +197,7 @@ def orders_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_text(orders: DataFrame) -> DataFrame:
-    amount = F.format_string("%.2f", F.col("total_amount"))
+    amount = F.col("total_amount").cast("decimal(38,2)").cast("string")
     return orders.select(F.concat_ws(",", "order_id", "customer_id", amount).alias("line"))
 
 
