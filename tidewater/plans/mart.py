@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import cleaning as C
+from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
-from tidewater.workspace import data_root, input_tag
+from tidewater.workspace import input_tag
 
 
 def _filled(c: str) -> Column:
@@ -49,12 +50,19 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.join(customers, "customer_id").select("order_id", "customer_id", "state", "country", "amount")
 
 
-def sales_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the mart partitioned by state, replacing the previous one, and
-    return it as read back."""
-    target = output or f"{data_root(spark)}/marts/sales_{input_tag(data_dir)}"
-    build_mart(spark, data_dir).repartition("state").write.mode("overwrite").partitionBy("state").parquet(target)
-    return spark.read.parquet(target).select("order_id", "customer_id", "state", "country", "amount")
+def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart partitioned by state as a new version of table
+    ``sales_mart`` (replacing the previous one as the current table) and
+    return it as read back.
+
+    Rows are range-partitioned on (state, order_id) before the write: each
+    task writes one or a few state folders, and a state holding a large
+    share of the orders is split over several tasks instead of one.
+    """
+    store = TableStore(spark, f"marts_{input_tag(data_dir)}")
+    mart = build_mart(spark, data_dir).repartitionByRange("state", "order_id")
+    published = store.publish("sales_mart", mart, partition_by=["state"])
+    return published.select("order_id", "customer_id", "state", "country", "amount")
 
 
 def mart_sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tidewater.operators.joins import skew_safe_join
 from tidewater.operators.similarity import cosine_pairs, cosine_pairs_with, latest_ratings
 from tidewater.operators.sketches import approx_distinct_by
 from tidewater.sources.tables import read_table
-from tidewater.workspace import data_root, input_tag, run_dir
+from tidewater.workspace import input_tag, run_dir
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,22 +106,29 @@ RATINGS_TABLE_COLUMNS = [("user_id", "BIGINT"), ("movie_id", "BIGINT"), ("rating
 
 
 def bulk_load_ratings(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    """Create the typed table ``ratings_loaded`` if missing, replace its
-    contents with the rating files (columns matched by name, case ignored)
-    and report its row and column counts as read back."""
+    """Create the typed table ``ratings_loaded`` if missing, empty it, load
+    the rating files into it (columns matched by name, case ignored) and
+    report its row and column counts as read back.
+
+    Emptying does not delete files: each load points the table at a fresh
+    folder and appends there, so a re-run gives the same rows, and a failed
+    load leaves the table on its previous folder.
+    """
     namespace = f"ratings_{input_tag(data_dir)}"
     table = f"{namespace}.ratings_loaded"
-    location = f"{data_root(spark)}/tables/{namespace}/ratings_loaded"
     columns = ", ".join(f"{n} {t}" for n, t in RATINGS_TABLE_COLUMNS)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
     incoming = source if source is not None else _ratings(spark, data_dir)
     by_lower = {c.lower(): c for c in incoming.columns}
     missing = [n for n, _ in RATINGS_TABLE_COLUMNS if n.lower() not in by_lower]
     if missing:
         raise ValueError(f"input lacks columns {missing}")
     aligned = incoming.select(*[F.col(by_lower[n.lower()]).cast(t).alias(n) for n, t in RATINGS_TABLE_COLUMNS])
-    aligned.write.insertInto(table, overwrite=True)
+
+    folder = run_dir(spark, "ratings_loaded")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{folder}'")
+    aligned.write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
     loaded = spark.table(table)
     return loaded.agg(F.count(F.lit(1)).alias("row_count")).select(

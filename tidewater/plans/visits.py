@@ -9,13 +9,15 @@ shuffle by user with a sort inside each partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import epoch_seconds, utc_date
 from tidewater.operators.sketches import approx_distinct_by
+from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
-from tidewater.workspace import data_root, input_tag
+from tidewater.workspace import input_tag
 
 VISIT_COLUMNS = ["visit_id", "user_id", "ts", "received_at", "page", "amount", "device"]
 
@@ -95,22 +97,28 @@ def next_page_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def visits_partitioned_export(
-    spark: SparkSession, data_dir: str, day: str = "2024-06-01", output: str | None = None
-) -> DataFrame:
-    """Write the distinct visits partitioned by UTC ``visit_date`` (replacing
-    the previous export) and read back one day; the read prunes to that
-    day's folder."""
-    target = output or f"{data_root(spark)}/exports/visits_by_day_{input_tag(data_dir)}"
-    (
+def visits_partitioned_export(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -> DataFrame:
+    """Publish the distinct visits partitioned by UTC ``visit_date`` as a new
+    version of table ``visits_by_day`` (replacing the previous export as the
+    current table) and read back one day from that day's folder alone.
+
+    Rows are range-partitioned on (visit_date, visit_id) before the write,
+    so each task writes one or a few day folders and a busy day is split
+    over several tasks.
+    """
+    store = TableStore(spark, f"exports_{input_tag(data_dir)}")
+    by_day = (
         distinct_visits(spark, data_dir)
         .withColumn("visit_date", utc_date("ts"))
-        .repartition("visit_date")
-        .write.mode("overwrite")
-        .partitionBy("visit_date")
-        .parquet(target)
+        .repartitionByRange("visit_date", "visit_id")
     )
-    return spark.read.parquet(target).where(F.col("visit_date") == F.lit(day).cast("date")).select(*VISIT_COLUMNS, "visit_date")
+    folder = store.publish("visits_by_day", by_day, partition_by=["visit_date"], read_back=False)
+    day_folder = f"{folder}/visit_date={day}"
+    try:
+        rows = spark.read.option("basePath", folder).parquet(day_folder)
+    except AnalysisException:
+        rows = spark.read.parquet(folder).where(F.lit(False))
+    return rows.where(F.col("visit_date") == F.lit(day).cast("date")).select(*VISIT_COLUMNS, "visit_date")
 
 
 def approx_distinct_visitors_per_page(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,13 @@ class TableStore:
         name: str,
         df: DataFrame,
         partition_by: list[str] | None = None,
-    ) -> DataFrame:
+        read_back: bool = True,
+    ) -> DataFrame | str:
         """Write ``df`` as a new version of ``name`` and make it current.
 
-        Returns the published version as read back from storage.
+        Returns the published version as read back from storage, or with
+        ``read_back=False`` only its folder (for callers that read a part
+        of it).
         """
         previous = self.latest(name)
         version = time.time_ns() // 1000
@@ -89,7 +92,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self._point_catalog(name, path, bool(partition_by))
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path) if read_back else path
 
     def _point_catalog(self, name: str, path: str, partitioned: bool) -> None:
         spark = self.spark
