@@ -10,6 +10,8 @@ task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,13 @@ def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.join(ordered, "product_id", "left_anti")
 
 
-def discounted(price, rate: float = 0.10):
-    """``price`` reduced by ``rate``, rounded half up to the price's scale."""
-    return F.round(price * F.lit(1 - rate), 2).cast("decimal(10,2)")
+def discounted(price, rate: float | str = "0.10"):
+    """``price`` reduced by ``rate``, rounded half up to cents.
+
+    The factor is an exact decimal, so 54.05 less 10% is 48.645 and rounds
+    to 48.65 (a binary double would give 48.6449... and 48.64)."""
+    factor = Decimal(1) - Decimal(str(rate))
+    return F.round(price * F.lit(factor), 2).cast("decimal(10,2)")
 
 
 def product_discounted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
