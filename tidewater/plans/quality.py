@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from tidewater.functions import cleaning as C
 from tidewater.sources.tables import read_table
@@ -24,13 +25,13 @@ COUNTRY_CODES = {"usa": "US", "us": "US", "united states": "US", "canada": "CA",
 DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "MM/dd/yyyy"]
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normal form (Arrow-batched)."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def strip_accents(values: pd.Series) -> pd.Series:
     """Text with combining marks removed after canonical decomposition."""
 
