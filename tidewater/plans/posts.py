@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import sql_functions
 from tidewater.functions import text as T
 from tidewater.sources.tables import read_table
 
@@ -39,9 +40,11 @@ def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_count_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of hashtags of each post (NULL for NULL or empty text)."""
+    """Number of hashtags of each post (NULL for NULL or empty text), from
+    the registered SQL function ``hashtag_count``."""
+    sql_functions.register(spark)
     posts = read_table(spark, data_dir, "posts")
-    return posts.select("post_id", T.hashtag_count("text").alias("num_hashtags"))
+    return posts.selectExpr("post_id", "hashtag_count(text) AS num_hashtags")
 
 
 def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:

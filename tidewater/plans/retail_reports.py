@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions import sql_functions
 from tidewater.plans.retail import curated
 from tidewater.workspace import run_dir
 
@@ -53,8 +54,11 @@ def discounted(price, rate: float | str = "0.10"):
 
 
 def product_discounted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated prices with the registered SQL function ``discounted_price``
+    applied (10% off, rounded half up to cents)."""
+    sql_functions.register(spark)
     products = _products(spark, data_dir)
-    return products.select("product_id", "price", discounted(F.col("price")).alias("discounted_price"))
+    return products.selectExpr("product_id", "price", "discounted_price(price) AS discounted_price")
 
 
 def describe_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
