@@ -1,10 +1,16 @@
 """Item-to-item cosine similarity from user ratings.
 
-Pairs are formed by a self-join of the effective ratings on ``user_id``
-(both sides come from one exchange, hash-partitioned by user) and reduced
-with a partially-aggregated sum per (item1, item2).  A user with many
-ratings makes many pairs in one task; adaptive execution splits such
-skewed join partitions.  No user or item is capped.
+Pairs are formed by a self-join of the effective ratings on the user and
+reduced with a partially-aggregated sum per (item1, item2).  A user with n
+ratings makes n(n-1)/2 pairs; if one task formed them all, a very active
+user (or a bot) would stall the job.  Users with more than ``block_rows``
+ratings are therefore split: their movies are hashed into
+nb = ceil(n / block_rows) blocks, each side of the self-join is repeated
+once per block of the other side, and the join key becomes (user, block1,
+block2).  Every pair of the user's movies meets in exactly one of the nb²
+keys, each key holding at most about block_rows² pairs, so the user's work
+is spread over nb² tasks.  Users below the limit keep one copy and one key.
+No user, item or pair is dropped or capped.
 """
 
 from __future__ import annotations
@@ -28,8 +34,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return latest.select("user_id", "movie_id", F.col("_latest.rating").alias("rating"))
 
 
-def _pair_scores(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.join(right, "user_id").where(F.col("movie1") < F.col("movie2"))
+def _sums_to_scores(pairs: DataFrame) -> DataFrame:
     sums = pairs.groupBy("movie1", "movie2").agg(
         F.sum(F.col("r1") * F.col("r2")).alias("xy"),
         F.sum(F.col("r1") * F.col("r1")).alias("xx"),
@@ -45,11 +50,43 @@ def _pair_scores(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def cosine_pairs(effective: DataFrame) -> DataFrame:
+DEFAULT_BLOCK_ROWS = 2000
+
+
+def _blocks_per_user(effective: DataFrame, block_rows: int) -> DataFrame:
+    """Each rating with ``_nb`` (blocks of its user) and ``_blk`` (its
+    movie's block).  Only users above ``block_rows`` get more than one block;
+    their count table is joined back, everyone else keeps nb = 1."""
+    heavy = (
+        effective.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > block_rows)
+        .select("user_id", F.ceil(F.col("_n") / F.lit(block_rows)).cast("int").alias("_nb"))
+    )
+    with_nb = effective.join(heavy, "user_id", "left").withColumn("_nb", F.coalesce("_nb", F.lit(1)))
+    return with_nb.withColumn("_blk", F.pmod(F.xxhash64("movie_id"), F.col("_nb")).cast("int"))
+
+
+def cosine_pairs(effective: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(movie1, movie2, score, num_pairs) for every pair with a co-rater."""
-    left = effective.select("user_id", F.col("movie_id").alias("movie1"), F.col("rating").cast("bigint").alias("r1"))
-    right = effective.select("user_id", F.col("movie_id").alias("movie2"), F.col("rating").cast("bigint").alias("r2"))
-    return _pair_scores(left, right)
+    blocked = _blocks_per_user(effective, block_rows)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
+    left = blocked.select(
+        "user_id",
+        F.col("movie_id").alias("movie1"),
+        F.col("rating").cast("bigint").alias("r1"),
+        F.col("_blk").alias("_b1"),
+        every_block.alias("_b2"),
+    )
+    right = blocked.select(
+        "user_id",
+        F.col("movie_id").alias("movie2"),
+        F.col("rating").cast("bigint").alias("r2"),
+        every_block.alias("_b1"),
+        F.col("_blk").alias("_b2"),
+    )
+    pairs = left.join(right, ["user_id", "_b1", "_b2"]).where(F.col("movie1") < F.col("movie2"))
+    return _sums_to_scores(pairs)
 
 
 def cosine_pairs_with(effective: DataFrame, target: int) -> DataFrame:
