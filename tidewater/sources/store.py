@@ -20,12 +20,11 @@ from __future__ import annotations
 import re
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.workspace import data_root
 
-_VERSION_RE = re.compile(r"/version=(\d+)(?:/|$)")
+_VERSION_DIR_RE = re.compile(r"^version=(\d+)$")
 _IDENT_RE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -50,12 +49,22 @@ class TableStore:
         return f"{self.namespace}.{_check_ident(name)}"
 
     def versions(self, name: str) -> list[int]:
-        """Committed versions of ``name``, oldest first (empty if none)."""
-        try:
-            files = self.spark.read.parquet(self.location(name)).inputFiles()
-        except AnalysisException:
+        """Committed versions of ``name``, oldest first (empty if none).
+
+        One listing of the table folder: a ``version=<n>`` folder counts once
+        its write job has committed (its ``_SUCCESS`` marker exists), so a
+        write that failed or is still running is never read."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        root = hadoop_path(self.location(name))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return []
-        found = {int(m.group(1)) for f in files if (m := _VERSION_RE.search(f))}
+        found = []
+        for status in fs.listStatus(root):
+            m = _VERSION_DIR_RE.match(status.getPath().getName())
+            if m and fs.exists(hadoop_path(status.getPath(), "_SUCCESS")):
+                found.append(int(m.group(1)))
         return sorted(found)
 
     def latest(self, name: str) -> int | None:
