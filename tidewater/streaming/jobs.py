@@ -55,13 +55,14 @@ def page_views_hourly_stream(
 ) -> DataFrame:
     """Distinct visits per page and UTC hour of ``ts``.
 
-    One update-mode aggregation per (page, hour) keeps the set of visit ids
-    of open hours, so a repeated delivery is counted once and a late view
-    updates its hour; hours older than the watermark leave the state."""
+    Repeated deliveries are dropped first (state: one entry per visit id,
+    kept for ``lateness`` of event time); each remaining view then adds 1 to
+    its (page, hour) count in an update-mode aggregation, so the state per
+    hour is one number however busy the page.  A late view updates its
+    hour; hours older than the watermark leave the state."""
     visits = _stream(spark, source_dir, files_per_trigger).withWatermark("ts", lateness)
-    counts = visits.groupBy("page", F.window("ts", "1 hour").alias("w")).agg(
-        F.size(F.collect_set("visit_id")).cast("bigint").alias("views")
-    )
+    once = visits.dropDuplicatesWithinWatermark(["visit_id"])
+    counts = once.groupBy("page", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("views"))
     rows = counts.select("page", F.col("w.start").alias("window_start"), "views")
     sink = BatchFolderSink(f"{output_dir}/batches")
     _run(rows.writeStream.outputMode("update").foreachBatch(sink), output_dir)
@@ -72,14 +73,17 @@ def trending_hashtags_stream(
     spark: SparkSession, source_dir: str, output_dir: str, lateness: str = "2 hours", files_per_trigger: int = 1
 ) -> DataFrame:
     """Posts per case-folded hashtag and UTC hour of ``posted_at``; a post
-    delivered twice or repeating a tag counts once."""
+    delivered twice or repeating a tag counts once.
+
+    Repeated posts are dropped first (one state entry per post id within
+    ``lateness``); each post's distinct tags then add 1 to their (hashtag,
+    hour) counts, so the aggregation state is one number per tag and hour."""
     posts = _stream(spark, source_dir, files_per_trigger).withWatermark("posted_at", lateness)
-    tags = posts.select(
-        "post_id", "posted_at", F.explode(F.array_distinct(F.transform(T.hashtags("text"), F.lower))).alias("hashtag")
-    )
-    counts = tags.groupBy("hashtag", F.window("posted_at", "1 hour").alias("w")).agg(
-        F.size(F.collect_set("post_id")).cast("bigint").alias("posts")
+    once = posts.dropDuplicatesWithinWatermark(["post_id"])
+    tags = once.select(
+        "posted_at", F.explode(F.array_distinct(F.transform(T.hashtags("text"), F.lower))).alias("hashtag")
     )
+    counts = tags.groupBy("hashtag", F.window("posted_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("posts"))
     rows = counts.select("hashtag", F.col("w.start").alias("window_start"), "posts")
     sink = BatchFolderSink(f"{output_dir}/batches")
     _run(rows.writeStream.outputMode("update").foreachBatch(sink), output_dir)
