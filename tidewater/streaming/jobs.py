@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text as T
 from tidewater.plans.retail import order_rules
-from tidewater.plans.visits import sessionize
 from tidewater.streaming.sinks import BatchFolderSink, latest_per_key, read_batches
 
 VISIT_COLUMNS = ["visit_id", "user_id", "ts", "received_at", "page", "amount", "device"]
@@ -129,36 +128,66 @@ def orders_ingest_stream(spark: SparkSession, source_dir: str, output_dir: str,
     return spark.read.parquet(table).select(*names)
 
 
-class _SessionUpdater:
-    """``foreachBatch`` step of the session job.
-
-    The batch's new visits are appended (idempotently, per batch folder) to
-    the clean view table; then the sessions of every user seen in the batch
-    are recomputed from that user's views and written as the batch's
-    session rows.  A user's current sessions are those of the latest batch
-    that touched the user."""
-
-    def __init__(self, output_dir: str, gap_minutes: int):
-        self.views = BatchFolderSink(f"{output_dir}/views")
-        self.sessions = BatchFolderSink(f"{output_dir}/sessions")
-        self.gap_minutes = gap_minutes
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.views(batch.select("visit_id", "user_id", "ts"), batch_id)
-        views = read_batches(spark, self.views.path).where(F.col("batch_id") <= batch_id)
-        touched = batch.select("user_id").distinct()
-        mine = views.join(touched, "user_id", "left_semi").dropDuplicates(["visit_id"])
-        sessions = sessions_of(mine, self.gap_minutes)
-        self.sessions(sessions, batch_id)
-
-
-def sessions_of(views: DataFrame, gap_minutes: int) -> DataFrame:
-    """One row per session: user, first and last view time, views."""
-    numbered = sessionize(views, gap_minutes)
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("views")
-    ).drop("session")
+SESSION_OUTPUT = "user_id LONG, kind STRING, start_us LONG, end_us LONG, views LONG"
+SESSION_STATE = "starts ARRAY<LONG>, ends ARRAY<LONG>, views ARRAY<LONG>"
+
+
+def merge_sessions(sessions: list[tuple[int, int, int]], gap_seconds: int) -> list[tuple[int, int, int]]:
+    """Merge (start_us, end_us, views) intervals into sessions.
+
+    Intervals sorted by start join the previous session when their start, in
+    whole seconds, is at most ``gap_seconds`` after its end (or inside it).
+    A single view is the interval (t, t, 1); merging the views of a user
+    this way gives exactly the sessions of its ordered views."""
+    merged: list[list[int]] = []
+    for start, end, views in sorted(sessions):
+        if merged and start // 1_000_000 - merged[-1][1] // 1_000_000 <= gap_seconds:
+            last = merged[-1]
+            last[1] = max(last[1], end)
+            last[2] += views
+        else:
+            merged.append([start, end, views])
+    return [tuple(m) for m in merged]
+
+
+def _session_updater(gap_seconds: int):
+    """State function of ``user_sessions_stream`` for one user.
+
+    State: the user's open sessions.  New views are merged in; a session is
+    closed once no view at or after the watermark can reach it (its end is
+    more than the gap before the watermark, in whole seconds).  Emits the
+    closed sessions (kind 'closed', once), the open ones (kind 'open', a
+    snapshot that replaces the user's previous one) and one 'mark' row so the
+    snapshot is replaced even when nothing is left open.  An event-time
+    timeout closes the sessions of a user who sends no more views."""
+
+    def update(key, batches, state):
+        import pandas as pd
+
+        (user,) = key
+        sessions = []
+        if state.exists:
+            starts, ends, views = state.get
+            sessions = list(zip(starts, ends, views))
+        for batch in batches:
+            sessions.extend((int(t), int(t), 1) for t in batch["ts_us"])
+        merged = merge_sessions(sessions, gap_seconds)
+        horizon = state.getCurrentWatermarkMs() // 1000
+        closed = [m for m in merged if m[1] // 1_000_000 + gap_seconds < horizon]
+        still_open = [m for m in merged if m[1] // 1_000_000 + gap_seconds >= horizon]
+        if still_open:
+            state.update(([m[0] for m in still_open], [m[1] for m in still_open], [m[2] for m in still_open]))
+            last_end = max(m[1] for m in still_open) // 1_000_000
+            state.setTimeoutTimestamp((last_end + gap_seconds + 1) * 1000)
+        else:
+            state.remove()
+        rows = [(user, "closed", *m) for m in closed] + [(user, "open", *m) for m in still_open]
+        rows.append((user, "mark", None, None, None))
+        yield pd.DataFrame(rows, columns=["user_id", "kind", "start_us", "end_us", "views"]).astype(
+            {"start_us": "Int64", "end_us": "Int64", "views": "Int64"}
+        )
+
+    return update
 
 
 def user_sessions_stream(
@@ -170,14 +199,38 @@ def user_sessions_stream(
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Sessions per user (closed after more than ``gap_minutes`` without a
-    view); late views join or merge the sessions they belong to."""
+    view); late views join or merge the sessions they belong to.
+
+    Repeated deliveries are dropped by visit id within the watermark; the
+    remaining views go to a per-user state function
+    (``applyInPandasWithState``) whose state is the user's open sessions
+    only, so state grows with active sessions, not with history.  Each
+    micro-batch's output is written to its own folder (idempotent on
+    re-run); the result is every closed session plus each user's latest
+    open snapshot."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     visits = _stream(spark, source_dir, files_per_trigger)
     clean = visits.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["visit_id"])
-    updater = _SessionUpdater(output_dir, gap_minutes)
-    _run(clean.writeStream.outputMode("append").foreachBatch(updater), output_dir)
-    rows = read_batches(spark, updater.sessions.path)
-    last = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, ["user_id", "batch_id"]).select("user_id", "session_start", "session_end", "views")
+    sessions = clean.select("user_id", "ts", F.unix_micros("ts").alias("ts_us")).groupBy("user_id").applyInPandasWithState(
+        _session_updater(gap_minutes * 60),
+        SESSION_OUTPUT,
+        SESSION_STATE,
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    sink = BatchFolderSink(f"{output_dir}/sessions")
+    _run(sessions.writeStream.outputMode("update").foreachBatch(sink), output_dir)
+    rows = read_batches(spark, sink.path)
+    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    snapshot = rows.where(F.col("kind") == "open").join(latest, ["user_id", "batch_id"], "left_semi")
+    final = rows.where(F.col("kind") == "closed").unionByName(snapshot)
+    return final.select(
+        "user_id",
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"),
+        "views",
+    )
 
 
 __all__ = [
