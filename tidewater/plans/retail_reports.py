@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import sql_functions
+from tidewater.operators.quantiles import exact_percentiles
 from tidewater.plans.retail import curated
 from tidewater.workspace import run_dir
 
@@ -65,29 +66,19 @@ def describe_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, stddev (sample), min, exact quartiles (linear
     interpolation) and max of order quantity, unit price and total amount.
 
-    One aggregation; the exact percentile keeps one counter per distinct
-    value, which for money amounts stays far below the row count.
+    The moments and extremes are one partially-aggregated pass; the exact
+    quartiles come from ``exact_percentiles``, which ranks values slice by
+    slice instead of merging every distinct value in one task.
     """
     cols = ["quantity", "unit_price", "total_amount"]
-    stats = [
-        ("count", lambda c: F.count(c)),
-        ("mean", lambda c: F.avg(c)),
-        ("stddev", lambda c: F.stddev_samp(c)),
-        ("min", lambda c: F.min(c)),
-        ("25%", lambda c: F.percentile(c, 0.25)),
-        ("50%", lambda c: F.percentile(c, 0.5)),
-        ("75%", lambda c: F.percentile(c, 0.75)),
-        ("max", lambda c: F.max(c)),
-    ]
     orders = _orders(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    wide = orders.agg(*[f(c).cast("double").alias(f"{i}_{c}") for i, (_, f) in enumerate(stats) for c in cols])
-    rows = F.array(
-        *[
-            F.struct(F.lit(name).alias("summary"), *[F.col(f"{i}_{c}").alias(c) for c in cols])
-            for i, (name, _) in enumerate(stats)
-        ]
-    )
-    return wide.select(F.inline(rows))
+    moments = [("count", F.count), ("mean", F.avg), ("stddev", F.stddev_samp), ("min", F.min), ("max", F.max)]
+    first = orders.agg(*[f(c).cast("double").alias(f"{name}_{c}") for name, f in moments for c in cols]).first()
+    quartiles = {c: exact_percentiles(orders, c, [0.25, 0.5, 0.75]) for c in cols}
+    rows = [(name, *[first[f"{name}_{c}"] for c in cols]) for name, _ in moments[:4]]
+    rows += [(label, *[quartiles[c][i] for c in cols]) for i, label in enumerate(["25%", "50%", "75%"])]
+    rows.append(("max", *[first[f"max_{c}"] for c in cols]))
+    return spark.createDataFrame(rows, "summary string, quantity double, unit_price double, total_amount double")
 
 
 def top_products_per_category_with_ties(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
