@@ -62,11 +62,26 @@ def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     return sessionize(distinct_visits(spark, data_dir), gap_minutes)
 
 
+def _daily_purchases(purchases_df: DataFrame) -> DataFrame:
+    """Purchase sum and count per (user, date): a partial aggregation, so a
+    very active user becomes at most one row per day before any window."""
+    return purchases_df.groupBy("user_id", "purchase_date").agg(
+        F.sum("amount").alias("_day_sum"), F.count("amount").alias("_day_n")
+    )
+
+
 def running_purchase_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative purchase amount per user up to and including each date."""
-    w = Window.partitionBy("user_id").orderBy("purchase_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return purchases(spark, data_dir).select(
-        "visit_id", "user_id", "purchase_date", "amount", F.sum("amount").over(w).alias("running_total")
+    """Cumulative purchase amount per user up to and including each date.
+
+    The window runs over daily totals (one row per user and day), then each
+    purchase takes its day's running total by a join on (user, date)."""
+    bought = purchases(spark, data_dir)
+    w = Window.partitionBy("user_id").orderBy("purchase_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = _daily_purchases(bought).select(
+        "user_id", "purchase_date", F.sum("_day_sum").over(w).alias("running_total")
+    )
+    return bought.join(totals, ["user_id", "purchase_date"]).select(
+        "visit_id", "user_id", "purchase_date", "amount", "running_total"
     )
 
 
@@ -82,12 +97,19 @@ def purchase_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_purchase_avg(spark: SparkSession, data_dir: str, preceding_days: int = 7) -> DataFrame:
     """Mean purchase amount over the purchase date and ``preceding_days``
-    calendar days before it, per user."""
+    calendar days before it, per user.
+
+    Daily sums and counts are windowed over a range of days (one row per
+    user and day), then joined back to each purchase."""
+    bought = purchases(spark, data_dir)
     day = F.unix_date("purchase_date")
     w = Window.partitionBy("user_id").orderBy(day).rangeBetween(-preceding_days, 0)
-    return purchases(spark, data_dir).select(
-        "visit_id", "user_id", "purchase_date", F.avg("amount").over(w).alias("rolling_avg")
+    means = _daily_purchases(bought).select(
+        "user_id",
+        "purchase_date",
+        (F.sum("_day_sum").over(w) / F.sum("_day_n").over(w)).alias("rolling_avg"),
     )
+    return bought.join(means, ["user_id", "purchase_date"]).select("visit_id", "user_id", "purchase_date", "rolling_avg")
 
 
 def next_page_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
