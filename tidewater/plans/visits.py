@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import epoch_seconds, utc_date
+from tidewater.operators.sequences import with_next, with_previous, with_running_count
 from tidewater.operators.sketches import approx_distinct_by
 from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
@@ -36,25 +37,27 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _by_user_in_time():
-    return Window.partitionBy("user_id").orderBy("ts", "visit_id")
-
-
 def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Minutes since the user's previous view (0 for the first) and a 0-based
     session number that rises at every gap longer than ``gap_minutes``
-    (gaps are measured in whole seconds)."""
-    w = _by_user_in_time()
-    seconds = epoch_seconds("ts")
-    gap = (seconds - F.lag(seconds).over(w)).cast("double")
-    with_gap = views.select("visit_id", "user_id", "ts", F.coalesce(gap, F.lit(0.0)).alias("_gap"))
+    (gaps are measured in whole seconds).
+
+    Windows are partitioned by (user, UTC day) with the previous view and
+    the break count carried across days (``operators.sequences``), so one
+    very active user is spread over one task per day."""
+    order = ["ts", "visit_id"]
+    dated = views.select("visit_id", "user_id", "ts", epoch_seconds("ts").alias("_sec"), utc_date("ts").alias("_day"))
+    with_prev = with_previous(dated, "user_id", "_day", order, "_sec", "_prev_sec")
+    gap = F.coalesce((F.col("_sec") - F.col("_prev_sec")).cast("double"), F.lit(0.0))
+    with_gap = with_prev.withColumn("_gap", gap)
     new_session = F.when(F.col("_gap") > gap_minutes * 60, 1).otherwise(0)
-    return with_gap.select(
+    numbered = with_running_count(with_gap, "user_id", "_day", order, new_session, "_session")
+    return numbered.select(
         "visit_id",
         "user_id",
         "ts",
         (F.col("_gap") / 60).alias("minutes_since_prev"),
-        F.sum(new_session).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int").alias("session"),
+        F.col("_session").cast("int").alias("session"),
     )
 
 
@@ -86,12 +89,12 @@ def running_purchase_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase amount minus the user's previous purchase amount."""
-    prev = F.lag("amount").over(_by_user_in_time())
-    return (
-        purchases(spark, data_dir)
-        .select("visit_id", "user_id", "amount", prev.alias("prev_amount"))
-        .withColumn("delta", F.col("amount") - F.col("prev_amount"))
+    """Each purchase amount minus the user's previous purchase amount
+    (windows per user and day, carried across days)."""
+    bought = purchases(spark, data_dir).select("visit_id", "user_id", "ts", "amount", "purchase_date")
+    with_prev = with_previous(bought, "user_id", "purchase_date", ["ts", "visit_id"], "amount", "prev_amount")
+    return with_prev.select(
+        "visit_id", "user_id", "amount", "prev_amount", (F.col("amount") - F.col("prev_amount")).alias("delta")
     )
 
 
@@ -113,9 +116,11 @@ def rolling_purchase_avg(spark: SparkSession, data_dir: str, preceding_days: int
 
 
 def next_page_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page of the user's next view after each view (NULL for the last)."""
-    return distinct_visits(spark, data_dir).select(
-        "visit_id", "user_id", "page", F.lead("page").over(_by_user_in_time()).alias("next_page")
+    """The page of the user's next view after each view (NULL for the last);
+    windows per user and day, carried across days."""
+    views = distinct_visits(spark, data_dir).select("visit_id", "user_id", "ts", "page", utc_date("ts").alias("_day"))
+    return with_next(views, "user_id", "_day", ["ts", "visit_id"], "page", "next_page").select(
+        "visit_id", "user_id", "page", "next_page"
     )
 
 
