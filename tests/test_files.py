@@ -32,6 +32,7 @@ def test_csv_text_round_trip_keeps_quotes_commas_and_files(spark, small_dir, fol
 
 def test_csv_schema_turns_bad_cells_into_null_and_keeps_corrupt_text(spark, folder):
     path = f"{folder}/ratings.csv"
+    # Made-up rows; the second is deliberately corrupted.
     with open(path, "w", encoding="utf-8") as out:
         out.write("user_id,movie_id,rating\n1,10,5\n2,x,4\n3,30,\n")
     df = files.read_csv(spark, path, schema="user_id BIGINT, movie_id BIGINT, rating INT", corrupt_column="_bad")
@@ -54,6 +55,7 @@ def test_multi_character_separator_and_latin1(spark, folder):
 
 
 def test_json_lines_and_multiline_array(spark, folder):
+    # Made-up records; the last line is deliberately not JSON.
     with open(f"{folder}/a.json", "w") as out:
         out.write('{"id": 1, "props": {"k": 3, "tags": ["x"]}}\n{"id": 2}\nnot json\n')
     df = files.read_json(spark, f"{folder}/a.json", schema="id BIGINT, props STRUCT<k: BIGINT>", corrupt_column="_bad")

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from tidewater.functions import sql_functions
 
+# Posts made up for the test, with odd cases: accents, "##", empty and NULL text.
 POSTS = [
     (1, "fresh #Café and #café, #x_1 #x_1"),
     (2, "no tags # here ## or #"),
