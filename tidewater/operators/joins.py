@@ -2,7 +2,8 @@
 
 ``skew_safe_join`` joins a large fact table to a dimension:
 
-* When the dimension is measured to be below a row limit it is broadcast:
+* When the dimension is measured (one counting pass: rows and an estimate
+  of its bytes) to be below both a row and a byte limit it is broadcast:
   the fact table is never shuffled, so a hot key is spread over however
   many scan tasks read the fact table.
 * Otherwise hot keys are found exactly with one partially-aggregated count
@@ -19,6 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``df`` from one aggregation: text and
+    binary columns count their length, other columns 8 bytes per value."""
+    widths = []
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        if name in ("string", "binary"):
+            widths.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            widths.append(F.lit(8))
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes + F.lit(16)).alias("bytes")).first()
+    return int(row["rows"]), int(row["bytes"] or 0)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
@@ -34,13 +51,14 @@ def skew_safe_join(
     dim: DataFrame,
     key: str,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.01,
     buckets: int | None = None,
 ) -> DataFrame:
     """Inner join of ``fact`` and ``dim`` on ``key`` (columns of both,
     ``key`` once)."""
-    dim_rows = dim.count()
-    if dim_rows <= broadcast_rows:
+    dim_rows, dim_bytes = measured_size(dim)
+    if dim_rows <= broadcast_rows and dim_bytes <= broadcast_bytes:
         return fact.join(F.broadcast(dim), key)
     spark = fact.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
