@@ -32,12 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm.texts import SPACE, fold_table
+from tidewater.llm.texts import SPACE, fold_table, small_batches
 
 CHUNK_BITS = 7  # a cut at one word start in 2**7, so chunks of some 800 characters
-REMEMBER_RUNS = 400_000
+REMEMBER_RUNS = 300_000
 REMEMBER_CHARS = 8_000_000
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 19
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 4096, dtype=np.uint32)
 
 
@@ -59,14 +59,18 @@ class ReusingEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.runs: dict[str, bytes] = {}
+        self.older_runs: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
         self.chunk_chars = 0
         self.join_kinds = np.zeros(1, dtype=np.uint64)
         self.join_safe = np.zeros(1, dtype=bool)
 
     def _library(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        out: list[bytes] = []
+        for at in range(0, len(texts), 5000):  # the library's results are large
+            found = self.tokenizer.encode_batch_fast(texts[at : at + 5000], add_special_tokens=False)
+            out += [array("I", e.ids).tobytes() for e in found]
+        return out
 
     def _safe_cuts(self, text: str, cp: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Positions where the text may be cut: starts of texts (the mask
@@ -110,6 +114,25 @@ class ReusingEncoder:
         order = np.argsort(kinds)
         self.join_kinds, self.join_safe = kinds[order], safe[order]
 
+    def _run_ids(self, runs: list[str]) -> list[bytes]:
+        """Ids of each run.  Runs met lately are remembered, in two generations:
+        when the younger one is full it takes the older one's place."""
+        found = list(map(self.runs.get, runs))
+        missing = [n for n, ids in enumerate(found) if ids is None]
+        fresh = {}
+        for n in missing:
+            run = runs[n]
+            if run not in fresh:
+                fresh[run] = self.older_runs.get(run)
+        unknown = [run for run, ids in fresh.items() if ids is None]
+        fresh.update(zip(unknown, self._library(unknown)))
+        for n in missing:
+            found[n] = fresh[runs[n]]
+        if len(self.runs) + len(fresh) > REMEMBER_RUNS:
+            self.older_runs, self.runs = self.runs, {}
+        self.runs.update(fresh)
+        return found
+
     def _group(self, texts: list[str]) -> list[bytes]:
         text = "".join(texts)
         if not text:
@@ -124,30 +147,23 @@ class ReusingEncoder:
         edges = np.append(cuts, len(text)).tolist()
         spans = list(zip(heads.tolist(), np.append(heads[1:], len(cuts)).tolist()))
 
-        ids: list[bytes | list[str]] = []
-        unknown: set[str] = set()
+        ids: list[bytes | None] = []
+        runs: list[str] = []  # of the new chunks
+        new: list[tuple[int, str, int]] = []  # number and text of each new chunk, and the end of its runs
         for a, b in spans:
             chunk = text[edges[a] : edges[b]]
-            known = self.chunks.get(chunk)
-            if known is None:
-                runs = [text[x:y] for x, y in zip(edges[a:b], edges[a + 1 : b + 1])]
-                unknown.update(r for r in runs if r not in self.runs)
-                ids.append(runs)
-            else:
-                ids.append(known)
-        if len(self.runs) + len(unknown) > REMEMBER_RUNS:
-            needed = {r for x in ids if isinstance(x, list) for r in x}
-            self.runs = {r: v for r, v in self.runs.items() if r in needed}
-        fresh = list(unknown)
-        self.runs.update(zip(fresh, self._library(fresh)))
-        for n, (a, b) in enumerate(spans):
-            if isinstance(ids[n], list):
-                joined = b"".join(map(self.runs.__getitem__, ids[n]))
-                if self.chunk_chars > REMEMBER_CHARS:
-                    self.chunks, self.chunk_chars = {}, 0
-                self.chunks[text[edges[a] : edges[b]]] = joined
-                self.chunk_chars += edges[b] - edges[a]
-                ids[n] = joined
+            ids.append(self.chunks.get(chunk))
+            if ids[-1] is None:
+                runs += [text[x:y] for x, y in zip(edges[a:b], edges[a + 1 : b + 1])]
+                new.append((len(ids) - 1, chunk, len(runs)))
+        found = self._run_ids(runs)
+        begin = 0
+        for n, chunk, end in new:
+            ids[n] = self.chunks[chunk] = b"".join(found[begin:end])
+            self.chunk_chars += len(chunk)
+            begin = end
+        if self.chunk_chars > REMEMBER_CHARS:
+            self.chunks, self.chunk_chars = {}, 0
         low = np.searchsorted(cuts[heads], ends - sizes).tolist()
         high = np.searchsorted(cuts[heads], ends).tolist()
         return [b"".join(ids[a:b]) for a, b in zip(low, high)]
@@ -192,7 +208,7 @@ def encode(df: DataFrame, tokenizer_json: str, key: str, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             ids = encoder.encode(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[key, "ids"])
 
@@ -212,7 +228,7 @@ def decode(df: DataFrame, tokenizer_json: str) -> DataFrame:
         if tokenizer.decoder is None:  # such a tokenizer joins its pieces by spaces
             size = tokenizer.get_vocab_size(with_added_tokens=True)
             pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(size)], dtype=object)
-        for batch in batches:
+        for batch in small_batches(batches, names.index("ids")):
             texts = []
             for value in batch.column(names.index("ids")).to_pylist():
                 ids = np.frombuffer(value or b"", dtype="<u4")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import SPACE, bounded_sample, char_grams, code_points, pieces
+from tidewater.llm.texts import SPACE, bounded_sample, char_grams, code_points, pieces, small_batches
 
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
@@ -92,7 +92,7 @@ def predict(df: DataFrame, model: LanguageModel, keep: list[str], text: str = "t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, len(keep)):
             texts = batch.column(len(keep)).to_pylist()
             if fitted.languages and texts:
                 scores, letters = log_likelihoods(fitted, texts)

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import bounded_sample
+from tidewater.llm.texts import bounded_sample, small_batches
 from tidewater.workspace import cut_lineage
 
 HEAD_BITS = 18
@@ -281,7 +281,7 @@ def score(documents: DataFrame, model: LanguageModel, key: str, text: str = "tex
         head, counts, net, rare_total = shared.value
         own = len(net.inputs) - 1
         logs = np.append(np.log10(counts + 1.0), 0.0)  # the last is for words that the join looks up
-        for batch in batches:
+        for batch in small_batches(batches, 1, 16 << 20):
             numbers, rest, base, known, rare = [], [], [], [], []
             for value in batch.column(1):
                 found = words(value.as_py())

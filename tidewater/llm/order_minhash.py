@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import word_sequences
+from tidewater.llm.texts import small_batches, word_sequences
 from tidewater.operators.joins import measured_size
 from tidewater.workspace import cut_lineage
 
@@ -152,7 +152,7 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
 
 def _verify(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 3):
             one, bounds_1 = word_sequences(batch.column("text_1").to_pylist())
             two, bounds_2 = word_sequences(batch.column("text_2").to_pylist())
             keep = []
@@ -191,7 +191,7 @@ def near_duplicates(
     known = docs.where(F.col("text").isNotNull())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             values = sketch(batch.column(1).to_pylist(), sketches, picks)
             some = np.flatnonzero(values.any(axis=1))
             flat = pa.array(values[some].view(np.int64).ravel())

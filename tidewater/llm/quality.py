@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import bounded_sample, char_grams, code_points, pieces, word_hashes
+from tidewater.llm.texts import bounded_sample, char_grams, code_points, pieces, small_batches, word_hashes
 from tidewater.workspace import cut_lineage
 
 ORDERS = (3, 4)
@@ -148,7 +148,7 @@ def score(df: DataFrame, model: QualityModel, key: str, text: str = "text") -> D
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def rate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             found = probabilities(shared.value, batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], names=[key, "score"])
 

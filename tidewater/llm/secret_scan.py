@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.texts import small_batches
+
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "jwt", "der", "ssh")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
@@ -158,7 +160,7 @@ def scan(df: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in find(t)] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=[key, "spans"])
 
@@ -183,7 +185,7 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
     place = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, place):
             column = batch.column(place)
             clean = pa.array([blank_out(t) for t in column.to_pylist()], column.type)
             yield batch.set_column(place, text, clean)

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,18 @@ def fold_table(keep: str) -> np.ndarray:
     return table
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in a text or binary
+    column, so that what a task makes of a batch stays small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def pieces(texts: Iterable[str | None], size: int = PIECE_CHARS) -> Iterator[tuple[list[int], list[str]]]:
     """Groups of (text numbers, texts) of about ``size`` characters, so that
     arrays stay small.  A longer text is cut at white space into several

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.texts import small_batches
 from tidewater.operators.joins import measured_size
 
 CHUNK_CHARS = 1 << 20
@@ -98,8 +99,11 @@ def write(
     """Write ``pages`` as gzipped WARC files to the new folder ``path``."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    typed = assign_types(pages, page_id, url, payload, min_revisit_bytes)
+    names = typed.columns
+
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, names.index("payload")):
             held, chars = [], 0
             for i in range(batch.num_rows):
                 row = {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
@@ -111,7 +115,6 @@ def write(
                         held, chars = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.string())], names=["value"])
 
-    typed = assign_types(pages, page_id, url, payload, min_revisit_bytes)
     typed.mapInArrow(render, "value string").write.option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
