@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -201,39 +201,39 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the column ``ids`` in place of ``text``."""
+    encoder = _encoder(tokenizer_json)
+    for batch in small_batches(batches, "text"):
+        ids = pa.array(encoder.encode(batch.column("text").to_pylist()), pa.binary())
+        yield batch.drop_columns("text").append_column("ids", ids)
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the column ``decoded`` beside ``ids``."""
+    tokenizer = _encoder(tokenizer_json).tokenizer
+    pieces = None
+    if tokenizer.decoder is None:  # such a tokenizer joins its pieces by spaces
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(size)], dtype=object)
+    for batch in small_batches(batches, "ids"):
+        texts = []
+        for value in batch.column("ids").to_pylist():
+            ids = np.frombuffer(value or b"", dtype="<u4")
+            texts.append(" ".join(pieces[ids].tolist()) if pieces is not None else tokenizer.decode(ids.tolist(), skip_special_tokens=False))
+        yield batch.append_column("decoded", pa.array(texts, pa.string()))
+
+
 def encode(df: DataFrame, tokenizer_json: str, key: str, text: str = "text") -> DataFrame:
     """``key`` and ``ids`` (binary: the text's token ids as little-endian
     unsigned 32-bit integers) for every row of ``df``."""
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
-        for batch in small_batches(batches, 1):
-            ids = encoder.encode(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[key, "ids"])
-
     kind = df.schema[key].dataType.simpleString()
-    return df.select(F.col(key), F.col(text)).mapInArrow(run, f"`{key}` {kind}, ids binary")
+    return df.select(F.col(key), F.col(text).alias("text")).mapInArrow(lambda b: encode_batches(b, shared.value), f"`{key}` {kind}, ids binary")
 
 
 def decode(df: DataFrame, tokenizer_json: str) -> DataFrame:
     """``df`` (as from ``encode``) with the column ``decoded``: the text the
     library decodes the ids to, special tokens included."""
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
-    names = df.columns
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _encoder(shared.value).tokenizer
-        pieces = None
-        if tokenizer.decoder is None:  # such a tokenizer joins its pieces by spaces
-            size = tokenizer.get_vocab_size(with_added_tokens=True)
-            pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(size)], dtype=object)
-        for batch in small_batches(batches, names.index("ids")):
-            texts = []
-            for value in batch.column(names.index("ids")).to_pylist():
-                ids = np.frombuffer(value or b"", dtype="<u4")
-                texts.append(" ".join(pieces[ids].tolist()) if pieces is not None else tokenizer.decode(ids.tolist(), skip_special_tokens=False))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.mapInArrow(run, f"{fields}, decoded string")
+    return df.mapInArrow(lambda b: decode_batches(b, shared.value), df.schema.add("decoded", "string"))

@@ -6,8 +6,11 @@ whole table and returns one row per document, page or match.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,10 +104,19 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Every document encoded to token ids and decoded again, as digests.
     ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR."""
     tokenizer = bpe.read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
-    both = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, "doc_id"), tokenizer)
-    return both.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One pass through Python: the ids and decoded texts, several times the
+        # size of the input, stay in the task.
+        for batch in bpe.decode_batches(bpe.encode_batches(batches, shared.value), shared.value):
+            ids, decoded = batch.column("ids").to_pylist(), batch.column("decoded").cast(pa.binary()).to_pylist()
+            columns = [
+                batch.column("doc_id"),
+                pa.array([len(x) // 4 for x in ids], pa.int64()),
+                *(pa.array([hashlib.sha256(x).hexdigest() for x in values]) for values in (ids, decoded)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return read_table(spark, data_dir, "documents").select("doc_id", "text").mapInArrow(digest, schema)

@@ -41,7 +41,7 @@ def fold_table(keep: str) -> np.ndarray:
     return table
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], column: int | str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes in a text or binary
     column, so that what a task makes of a batch stays small."""
     for batch in batches:
