@@ -37,7 +37,7 @@ from tidewater.llm.texts import SPACE, fold_table, small_batches
 CHUNK_BITS = 7  # a cut at one word start in 2**7, so chunks of some 800 characters
 REMEMBER_RUNS = 300_000
 REMEMBER_CHARS = 8_000_000
-GROUP_CHARS = 1 << 19
+GROUP_CHARS = 1 << 18
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 4096, dtype=np.uint32)
 
 

@@ -36,7 +36,8 @@ from tidewater.workspace import cut_lineage
 
 WORDS = 5
 BROADCAST_BYTES = 8 << 20
-_GROUP_WORDS = 1 << 18
+_GROUP_WORDS = 1 << 17
+_CELLS = 1 << 16  # words compared at once
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -143,7 +144,7 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
             run = np.where(same.all(axis=1), step, same.argmin(axis=1))
             at[live] += run
             live = live[run == step]
-            step = min(2 * step, 4096)
+            step = max(16, min(2 * step, _CELLS // max(len(live), 1)))
         reach[low:high] = at
         if abs(goal) <= edits and reach[middle + goal] >= n:
             return edits
@@ -169,7 +170,9 @@ def classes(links: DataFrame) -> DataFrame:
     ``links`` (``node_1``, ``node_2``).  Every round takes the smallest class
     among the neighbours and then that class's own, so the rounds grow with the
     logarithm of a chain's length."""
-    both = cut_lineage(links.union(links.select("node_2", "node_1")).toDF("node", "other"))
+    one, two = F.col("node_1"), F.col("node_2")
+    ways = F.array(F.struct(one.alias("node"), two.alias("other")), F.struct(two.alias("node"), one.alias("other")))
+    both = cut_lineage(links.select(F.inline(ways)))
     now = cut_lineage(both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("class")))
     while True:
         around = both.join(now.toDF("other", "near"), "other").groupBy("node").agg(F.min("near").alias("near"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = 32
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 _MIX = np.uint32(0x9E3779B1)
 _STEP = np.uint32(0x01000193)
 _POWERS = np.cumprod(np.full(64, 0x2C1B3C6D, dtype=np.uint32), dtype=np.uint32)
