@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 # Validation patterns of the retail curation rules.
 # Email: local part of letters, digits and _ . + -; one '@'; a domain label,
 # a dot, then the rest of the domain.
-EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+\z"
 # Phone: optional country code of 1-3 digits, a 3-digit area code (optionally
 # in parentheses), then 3 and 4 digits, with optional space, dot or dash
 # separators.
-PHONE_PATTERN = r"^(\+?\d{1,3}[\s.-]?)?(\(\d{3}\)|\d{3})[\s.-]?\d{3}[\s.-]?\d{4}$"
+PHONE_PATTERN = r"^(\+?\d{1,3}[\s.-]?)?(\(\d{3}\)|\d{3})[\s.-]?\d{3}[\s.-]?\d{4}\z"
 # Product ids: 'P' followed by digits.
-PRODUCT_ID_PATTERN = r"^P\d+$"
+PRODUCT_ID_PATTERN = r"^P\d+\z"
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -51,7 +51,7 @@ def keep_if_matches(c: str | Column, pattern: str) -> Column:
 
 def ascii_digits(c: str | Column) -> Column:
     """The value, unchanged, when it is one or more ASCII digits, else NULL."""
-    return keep_if_matches(c, r"^[0-9]+$")
+    return keep_if_matches(c, r"^[0-9]+\z")
 
 
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.workspace import cut_lineage
+
 
 def approx_distinct_by(
     df: DataFrame,
     key: str,
     value: str,
     out: str,
-    rsd: float = 0.01,
+    rsd: float = 0.02,
     exact_below: int = 200,
 ) -> DataFrame:
     """Estimated number of distinct ``value`` per ``key``.
@@ -29,7 +31,7 @@ def approx_distinct_by(
     (distinct, then count) aggregation.  Small groups are therefore exact and
     large ones cost one sketch per task and key.
     """
-    approx = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_approx"))
+    approx = cut_lineage(df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_approx")))
     small_keys = approx.where(F.col("_approx") < exact_below).select(key)
     exact = (
         df.join(small_keys, key, "left_semi")
@@ -110,7 +112,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float, max_error: float) ->
         ]
     )
     summaries = df.select(F.col(column).alias("item")).mapInPandas(_frequent_items_summary(capacity), schema)
-    merged = summaries.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
+    # A few rows per task: kept, so that the input is read once for both results.
+    merged = cut_lineage(summaries.groupBy("is_total", "item").agg(F.sum("count").alias("count")))
     total = merged.where("is_total").agg(F.sum("count")).scalar()
     counters = merged.where(~F.col("is_total"))
     return (

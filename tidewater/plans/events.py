@@ -15,5 +15,6 @@ def events_props_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the integer ``k`` of its JSON properties (NULL when
     props is missing, not an object, lacks ``k`` or holds a non-integer)."""
     events = read_table(spark, data_dir, "events")
-    props = F.from_json("props", PROPS_SCHEMA, {"mode": "PERMISSIVE"})
-    return events.select("event_id", "event_type", props["k"].alias("k"))
+    # As an array's only element, so that text after the object is no longer ignored.
+    found = F.from_json(F.concat(F.lit("["), "props", F.lit("]")), f"array<struct<{PROPS_SCHEMA.replace(' ', ':')}>>", {"mode": "PERMISSIVE"})
+    return events.select("event_id", "event_type", F.when(F.size(found) == 1, F.get(found, 0)["k"]).alias("k"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tidewater.functions import text as T
 from tidewater.functions.times import utc_floor
 from tidewater.operators.sketches import heavy_hitters
+from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
-from tidewater.workspace import run_dir
+from tidewater.workspace import cut_lineage, input_tag
 
 # Combined log format, matched as a whole line.
 ACCESS_LINE_PATTERN = (
@@ -73,31 +74,31 @@ def successful_requests_by_endpoint(spark: SparkSession, data_dir: str) -> DataF
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields; ``reason`` is NULL for a
-    well-formed line."""
+    well-formed line.  A line whose time doesn't exist or whose byte count is
+    beyond BIGINT is malformed too; no line stops the job."""
     line = F.col("line")
     ok = line.rlike(ACCESS_LINE_PATTERN)
 
     def g(i):
         return F.regexp_extract(line, ACCESS_LINE_PATTERN, i)
 
-    bytes_text = g(7)
-    reason = (
-        F.when(ok, F.lit(None).cast("string"))
-        .when(line == "", F.lit("empty line"))
-        .when(~line.contains('"'), F.lit("no request part"))
-        .otherwise(F.lit("does not match the combined log format"))
-    )
-    return lines.select(
-        line,
-        F.when(ok, g(1)).alias("ip"),
-        F.when(ok, F.try_to_timestamp(g(2), F.lit(ACCESS_TIME_FORMAT))).alias("ts"),
-        F.when(ok, g(3)).alias("method"),
-        F.when(ok, g(4)).alias("path"),
-        F.when(ok, g(6).cast("int")).alias("status"),
-        F.when(ok & (bytes_text != "-"), bytes_text.cast("bigint")).alias("bytes"),
-        F.when(ok, g(9)).alias("agent"),
-        reason.alias("reason"),
+    fields = lines.select(
+        "line",
+        g(1).alias("ip"),
+        F.try_to_timestamp(g(2), F.lit(ACCESS_TIME_FORMAT)).alias("ts"),
+        g(3).alias("method"),
+        g(4).alias("path"),
+        g(6).try_cast("int").alias("status"),
+        g(7).try_cast("bigint").alias("bytes"),
+        g(9).alias("agent"),
+        F.when(line == "", F.lit("empty line"))
+        .when(~ok & ~line.contains('"'), F.lit("no request part"))
+        .when(~ok, F.lit("does not match the combined log format"))
+        .when((g(7) != "-") & g(7).try_cast("bigint").isNull(), F.lit("byte count out of range"))
+        .alias("reason"),
     )
+    reason = F.coalesce("reason", F.when(F.col("ts").isNull(), F.lit("no such time")))
+    return fields.select("line", *[F.when(reason.isNull(), F.col(c)).alias(c) for c in PARSED_COLUMNS], reason.alias("reason"))
 
 
 PARSED_COLUMNS = ["ip", "ts", "method", "path", "status", "bytes", "agent"]
@@ -109,22 +110,18 @@ def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_log_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed access-log records; malformed lines are written, with their
-    reason, to a quarantine dataset of this run and left out of the result.
+    """Typed access-log records.  Malformed lines are left out and published,
+    with their reason, as the table ``access_log_quarantine``.
 
-    Lines are parsed once: the parse is written as one dataset partitioned
-    by ``quarantined``, and both outputs are read back from it.
-    """
-    parsed = parse_access_lines(read_table(spark, data_dir, "access_log"))
-    target = run_dir(spark, "access_log_parse")
-    parsed.withColumn("quarantined", F.col("reason").isNotNull()).write.partitionBy("quarantined").parquet(target)
-    good = spark.read.parquet(target).where(~F.col("quarantined"))
-    return good.select(*PARSED_COLUMNS)
+    Lines are parsed once; both tables come from the kept parse."""
+    parsed = cut_lineage(parse_access_lines(read_table(spark, data_dir, "access_log")))
+    log_store(spark, data_dir).publish("access_log_quarantine", parsed.where("reason is not null").select("line", "reason"))
+    return parsed.where("reason is null").select(*PARSED_COLUMNS)
 
 
-def quarantined_access_lines(spark: SparkSession, parse_dir: str) -> DataFrame:
-    """The quarantine of a parse run: malformed lines and reasons."""
-    return spark.read.parquet(parse_dir).where(F.col("quarantined")).select("line", "reason")
+def log_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Namespace of the tables published from the logs of one input location."""
+    return TableStore(spark, f"logs_{input_tag(data_dir)}")
 
 
 def access_hourly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +143,6 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, share: float = 0
     return found.select(F.col("item").alias("ip"), F.col("count").alias("requests"))
 
 
-def app_levels(lines: DataFrame) -> DataFrame:
-    tokens = T.whitespace_tokens("line")
-    return lines.select("line", tokens.alias("tokens"))
-
-
 def app_log_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per level token (token 2, case kept; NULL when missing)."""
     tokens = T.whitespace_tokens("line")

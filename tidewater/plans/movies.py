@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import skew_safe_join
 from tidewater.operators.similarity import cosine_pairs, cosine_pairs_with, latest_ratings
 from tidewater.operators.sketches import approx_distinct_by
+from tidewater.sources.files import read_csv, write_lines
 from tidewater.sources.tables import read_table
 from tidewater.workspace import input_tag, run_dir
 
@@ -139,3 +140,12 @@ def bulk_load_ratings(spark: SparkSession, data_dir: str, source: DataFrame | No
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per movie (exact for small counts)."""
     return approx_distinct_by(_ratings(spark, data_dir), "movie_id", "user_id", "raters")
+
+
+def ratings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings written as '::'-separated text and read back with declared types."""
+    columns = ["user_id", "movie_id", "rating", "rated_at"]
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    folder = run_dir(spark, "ratings_text")
+    write_lines(read_table(spark, data_dir, "ratings").select(F.concat_ws("::", *cells).alias("line")), folder)
+    return read_csv(spark, folder, "user_id BIGINT, movie_id BIGINT, rating INT, rated_at BIGINT", header=False, sep="::", quote="")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import cleaning as C
 from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
-from tidewater.workspace import input_tag
+from tidewater.workspace import cut_lineage, input_tag
 
 
 @dataclass
@@ -32,12 +32,13 @@ class Curated:
     rejected: DataFrame
 
 
-def _curate(raw: DataFrame, rules: list[tuple[str, Column]]) -> Curated:
+def _curate(raw: DataFrame, rules: list[tuple[str, Column]], stage: bool = False) -> Curated:
     """Apply ``rules`` (output column, expression over raw columns).
 
     ``table``: distinct cleaned rows without NULL.
     ``rejected``: the raw rows with a NULL after cleaning, plus ``reason``
-    listing the columns that failed.
+    listing the columns that failed.  With ``stage`` the cleaned rows are kept
+    in the checkpoint folder, so that a job that needs both cleans once.
     """
     names = [name for name, _ in rules]
     cleaned = raw.select(
@@ -46,6 +47,7 @@ def _curate(raw: DataFrame, rules: list[tuple[str, Column]]) -> Curated:
     )
     failed = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in names]))
     flagged = cleaned.withColumn("_failed", failed)
+    flagged = cut_lineage(flagged) if stage else flagged
     table = flagged.where(F.size("_failed") == 0).select(*names).distinct()
     rejected = flagged.where(F.size("_failed") > 0).select(
         *[F.col(f"raw_{c}").alias(c) for c in raw.columns],
@@ -103,16 +105,16 @@ def product_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def curate_customers_df(raw: DataFrame) -> Curated:
-    return _curate(raw, customer_rules())
+def curate_customers_df(raw: DataFrame, stage: bool = False) -> Curated:
+    return _curate(raw, customer_rules(), stage)
 
 
-def curate_orders_df(raw: DataFrame) -> Curated:
-    return _curate(raw, order_rules())
+def curate_orders_df(raw: DataFrame, stage: bool = False) -> Curated:
+    return _curate(raw, order_rules(), stage)
 
 
-def curate_products_df(raw: DataFrame) -> Curated:
-    return _curate(raw, product_rules())
+def curate_products_df(raw: DataFrame, stage: bool = False) -> Curated:
+    return _curate(raw, product_rules(), stage)
 
 
 CURATORS = {
@@ -138,7 +140,7 @@ def publish_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Curate ``feed``, publish the curated table and its rejected rows, and
     return the published table as read back."""
     table, curate = CURATORS[feed]
-    result = curate(read_table(spark, data_dir, table))
+    result = curate(read_table(spark, data_dir, table), stage=True)
     store = retail_store(spark, data_dir)
     store.publish(f"{feed}_rejected", result.rejected)
     return store.publish(feed, result.table)
@@ -172,7 +174,7 @@ def retail_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for feed, (table, curate) in CURATORS.items():
         raw = read_table(spark, data_dir, table)
-        result = curate(raw)
+        result = curate(raw, stage=True)
         store.publish(f"{feed}_rejected", result.rejected)
         written = Observation(f"{feed}_curated_rows")
         published = store.publish(feed, result.table.observe(written, F.count(F.lit(1)).alias("rows")))

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import sql_functions
 from tidewater.operators.quantiles import exact_percentiles
-from tidewater.plans.retail import curated
-from tidewater.workspace import run_dir
+from tidewater.plans.retail import curate_orders_df, curated
+from tidewater.sources.tables import read_table
+from tidewater.workspace import cut_lineage, run_dir
 
 ORDER_STATUSES = ["Delivered", "Shipped", "Pending", "Cancelled", "Returned"]
 
@@ -41,7 +42,7 @@ def _order_customer_key(orders: DataFrame) -> DataFrame:
 
 def products_never_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     products = _products(spark, data_dir).select("product_id").distinct()
-    ordered = _orders(spark, data_dir).select("product_id")
+    ordered = _orders(spark, data_dir).select("product_id").distinct()  # best sellers would crowd one task
     return products.join(ordered, "product_id", "left_anti")
 
 
@@ -71,7 +72,7 @@ def describe_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     slice instead of merging every distinct value in one task.
     """
     cols = ["quantity", "unit_price", "total_amount"]
-    orders = _orders(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in cols])
+    orders = cut_lineage(_orders(spark, data_dir).select(*[F.col(c).cast("double").alias(c) for c in cols]))
     moments = [("count", F.count), ("mean", F.avg), ("stddev", F.stddev_samp), ("min", F.min), ("max", F.max)]
     first = orders.agg(*[f(c).cast("double").alias(f"{name}_{c}") for name, f in moments for c in cols]).first()
     quartiles = {c: exact_percentiles(orders, c, [0.25, 0.5, 0.75]) for c in cols}
@@ -134,7 +135,7 @@ def customer_value_tiers(spark: SparkSession, data_dir: str, low: float = 200, h
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _customers(spark, data_dir).select("customer_id").distinct()
-    ordered = _order_customer_key(_orders(spark, data_dir)).select(F.col("_cid").alias("customer_id"))
+    ordered = _order_customer_key(_orders(spark, data_dir)).select(F.col("_cid").alias("customer_id")).distinct()
     return customers.join(ordered, "customer_id", "left_anti")
 
 
@@ -234,3 +235,53 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     no_p = F.col("_p").isNull()
     missing = F.when(no_c & no_p, "both").when(no_c, "customer").when(no_p, "product")
     return joined.where(no_c | no_p).select("order_id", "customer_id", "product_id", missing.alias("missing"))
+
+
+def customer_ids_in_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids (as integers) that occur in the raw customer and order feeds."""
+
+    def ids(table: str) -> DataFrame:
+        text = F.trim("customer_id")
+        spelled = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+        return read_table(spark, data_dir, table).select(spelled.alias("customer_id")).where("customer_id is not null")
+
+    return ids("raw_customers").intersect(ids("raw_orders"))
+
+
+def orders_dropped_by_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order rows whose record fails a curation rule, repeats kept."""
+    raw = read_table(spark, data_dir, "raw_orders")
+    return curate_orders_df(raw).rejected.select(*raw.columns)
+
+
+def customer_label(first: Column, last: Column, points: Column) -> Column:
+    """'Name: Ada Moor, Points: 1200'; a NULL part prints as 'None'."""
+    part = lambda c: F.coalesce(c.cast("string"), F.lit("None"))
+    return F.concat(F.lit("Name: "), part(first), F.lit(" "), part(last), F.lit(", Points: "), part(points))
+
+
+def customer_label_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per curated customer."""
+    label = customer_label(F.col("first_name"), F.col("last_name"), F.col("loyalty_points"))
+    return _customers(spark, data_dir).select("customer_id", label.alias("label"))
+
+
+def customer_points_bands(spark: SparkSession, data_dir: str, medium: int = 1000, high: int = 2000) -> DataFrame:
+    """Low, Medium or High band of each curated customer's loyalty points."""
+    points = F.col("loyalty_points")
+    band = F.when(points < medium, F.lit("Low")).when(points < high, F.lit("Medium")).otherwise(F.lit("High"))
+    return _customers(spark, data_dir).select("customer_id", "loyalty_points", band.alias("band"))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the customers of each first-order month who order again in
+    later months.  Orders shrink to distinct (customer, month) first."""
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    active = cut_lineage(_orders(spark, data_dir).select("customer_id", month.alias("month")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    later = active.join(first, "customer_id").groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_later")).agg(F.count(F.lit(1)).alias("customers"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return later.join(sizes, "cohort").select(
+        name.alias("cohort_month"), "months_later", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention")
+    )

@@ -42,9 +42,9 @@ def _files(df: DataFrame, files: Sequence[str] | None) -> DataFrame:
 
 def customer_updates(raw: DataFrame) -> DataFrame:
     """Raw customer rows with a digit id (spaces around allowed), keyed by
-    the integer id; all raw text kept, in table order, after the file date."""
+    the integer id (ids beyond BIGINT are no ids); all raw text kept, in table order, after the file date."""
     trimmed = F.trim("customer_id")
-    return raw.where(trimmed.rlike(r"^[0-9]+$")).select(
+    return raw.where(trimmed.rlike(r"^[0-9]+\z") & trimmed.try_cast("bigint").isNotNull()).select(
         trimmed.try_cast("bigint").alias("id"),
         file_date().alias("file_date"),
         *[F.col(c) for c in CUSTOMER_COLUMNS],
@@ -65,7 +65,7 @@ def orders_latest_status(spark: SparkSession, data_dir: str, files: Sequence[str
     """Merge order files into the persistent order-status table and return
     each order's latest record."""
     raw = _files(read_table(spark, data_dir, "raw_orders"), files)
-    updates = raw.where(F.col("order_id").rlike(r"^[0-9]+$")).select(
+    updates = raw.where(F.col("order_id").rlike(r"^[0-9]+\z")).select(
         F.col("order_id").alias("key"), file_date().alias("file_date"), *[F.col(c) for c in ORDER_COLUMNS]
     )
     merged = merge_latest(_store(spark, data_dir), "orders_latest", updates, ["key"], ["file_date", *ORDER_COLUMNS])

@@ -21,6 +21,7 @@ import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidewater.workspace import data_root
 
@@ -100,33 +101,31 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._point_catalog(name, path, bool(partition_by))
-        return self.spark.read.parquet(path) if read_back else path
-
-    def _point_catalog(self, name: str, path: str, partitioned: bool) -> None:
+        schema = StructType([*(f for f in df.schema if f.name not in (partition_by or [])), *(df.schema[c] for c in partition_by or [])])
+        self._point_catalog(name, path, schema, partition_by)
+        # With the written schema: partition values such as '01' stay text.
+        return self.spark.read.schema(schema).parquet(path) if read_back else path
+
+    def _point_catalog(self, name: str, path: str, schema: StructType, partition_by: list[str] | None) -> None:
+        """Make ``path`` the current table ``name``.  A partitioned version gets
+        a catalog table of its own, and ``name`` is a view that moves to it in
+        one step: readers find a whole table at any time."""
         spark = self.spark
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
         table = self.qualified(name)
-        quoted = path.replace("'", "\\'")
-        exists = spark.catalog.tableExists(table)
-        if exists and not partitioned:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        if partition_by:
+            own = f"{table}_{path.rpartition('=')[2]}"
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            keys = ", ".join(f"`{c}`" for c in partition_by)
+            spark.sql(f"CREATE TABLE {own} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{_quoted(path)}'")
+            spark.catalog.recoverPartitions(own)
+            spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {own}")
+        elif spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quoted(path)}'")
             spark.sql(f"REFRESH TABLE {table}")
-            return
-        if exists:
-            spark.sql(f"DROP TABLE {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
-        if partitioned:
-            spark.catalog.recoverPartitions(table)
-
-    def attach(self, name: str) -> DataFrame | None:
-        """Register the latest version of ``name`` in the catalog (after a
-        restart) and return it."""
-        version = self.latest(name)
-        if version is None:
-            return None
-        path = f"{self.location(name)}/version={version}"
-        table = self.qualified(name)
-        if not self.spark.catalog.tableExists(table):
-            self._point_catalog(name, path, partitioned=False)
-        return self.spark.read.parquet(path)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+
+def _quoted(path: str) -> str:
+    return path.replace("'", "\\'")

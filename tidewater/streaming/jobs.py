@@ -68,47 +68,49 @@ def page_views_hourly_stream(
     return latest_per_key(spark, sink.path, ["page", "window_start"]).select("page", "window_start", "views")
 
 
-def trending_hashtags_stream(
-    spark: SparkSession, source_dir: str, output_dir: str, lateness: str = "2 hours", files_per_trigger: int = 1
-) -> DataFrame:
+def trending_hashtags_stream(spark: SparkSession, source_dir: str, output_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Posts per case-folded hashtag and UTC hour of ``posted_at``; a post
     delivered twice or repeating a tag counts once.
 
-    Repeated posts are dropped first (one state entry per post id within
-    ``lateness``); each post's distinct tags then add 1 to their (hashtag,
-    hour) counts, so the aggregation state is one number per tag and hour."""
-    posts = _stream(spark, source_dir, files_per_trigger).withWatermark("posted_at", lateness)
-    once = posts.dropDuplicatesWithinWatermark(["post_id"])
-    tags = once.select(
-        "posted_at", F.explode(F.array_distinct(F.transform(T.hashtags("text"), F.lower))).alias("hashtag")
+    The stream keeps no state: each micro-batch writes its distinct (post, tag,
+    hour) rows, and the result counts distinct posts over all of them.  So no
+    post is ever too late, in whatever order the files arrive."""
+    posts = _stream(spark, source_dir, files_per_trigger)
+    tags = posts.select(
+        "post_id",
+        F.date_trunc("hour", "posted_at").alias("window_start"),
+        F.explode(F.array_distinct(F.transform(T.hashtags("text"), F.lower))).alias("hashtag"),
     )
-    counts = tags.groupBy("hashtag", F.window("posted_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("posts"))
-    rows = counts.select("hashtag", F.col("w.start").alias("window_start"), "posts")
-    sink = BatchFolderSink(f"{output_dir}/batches")
-    _run(rows.writeStream.outputMode("update").foreachBatch(sink), output_dir)
-    return latest_per_key(spark, sink.path, ["hashtag", "window_start"]).select("hashtag", "window_start", "posts")
+    sink = BatchFolderSink(f"{output_dir}/batches", lambda batch: batch.distinct())
+    _run(tags.where("window_start is not null").writeStream.foreachBatch(sink), output_dir)
+    once = read_batches(spark, sink.path).select("post_id", "hashtag", "window_start").distinct()
+    return once.groupBy("hashtag", "window_start").agg(F.count(F.lit(1)).alias("posts"))
 
 
 # A timestamped application-log line: time, whitespace, level token.
 LOG_HEAD_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s+(\S+)"
 
 
-def error_counts_stream(
-    spark: SparkSession, source_dir: str, output_dir: str, lateness: str = "1 hour", files_per_trigger: int = 1
-) -> DataFrame:
-    """ERROR and FATAL lines (level token upper-cased) per 5-minute window."""
+def error_counts_stream(spark: SparkSession, source_dir: str, output_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """ERROR and FATAL lines (level token upper-cased) per 5-minute window.
+
+    The stream keeps no state: each micro-batch writes its own counts and the
+    result adds them up, so no line is ever too late."""
     lines = _stream(spark, source_dir, files_per_trigger)
     line = F.col("line")
     parsed = lines.where(line.rlike(LOG_HEAD_PATTERN)).select(
         F.try_to_timestamp(F.regexp_extract(line, LOG_HEAD_PATTERN, 1), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
         F.upper(F.regexp_extract(line, LOG_HEAD_PATTERN, 2)).alias("level"),
     )
-    errors = parsed.where(F.col("level").isin("ERROR", "FATAL") & F.col("ts").isNotNull()).withWatermark("ts", lateness)
-    counts = errors.groupBy("level", F.window("ts", "5 minutes").alias("w")).agg(F.count(F.lit(1)).alias("lines"))
-    rows = counts.select("level", F.col("w.start").alias("window_start"), "lines")
-    sink = BatchFolderSink(f"{output_dir}/batches")
-    _run(rows.writeStream.outputMode("update").foreachBatch(sink), output_dir)
-    return latest_per_key(spark, sink.path, ["level", "window_start"]).select("level", "window_start", "lines")
+    errors = parsed.where(F.col("level").isin("ERROR", "FATAL") & F.col("ts").isNotNull())
+    placed = errors.select("level", F.window("ts", "5 minutes")["start"].alias("window_start"))
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("level", "window_start").agg(F.count(F.lit(1)).alias("lines"))
+
+    sink = BatchFolderSink(f"{output_dir}/batches", count)
+    _run(placed.writeStream.foreachBatch(sink), output_dir)
+    return read_batches(spark, sink.path).groupBy("level", "window_start").agg(F.sum("lines").alias("lines"))
 
 
 def orders_ingest_stream(spark: SparkSession, source_dir: str, output_dir: str, files_per_trigger: int = 1) -> DataFrame:

@@ -10,20 +10,24 @@ key it changed, and the current table is the row of the latest batch per key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 class BatchFolderSink:
-    def __init__(self, path: str):
+    """``prepare`` reduces each micro-batch before it is written."""
+
+    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
         self.path = path.rstrip("/")
+        self.prepare = prepare
 
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.prepare(batch) if self.prepare else batch
         batch.write.mode("overwrite").parquet(self.folder(batch_id))
 
 
