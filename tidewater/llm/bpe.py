@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tidewater.llm.texts import SPACE, fold_table, small_batches
@@ -236,4 +237,4 @@ def decode(df: DataFrame, tokenizer_json: str) -> DataFrame:
     """``df`` (as from ``encode``) with the column ``decoded``: the text the
     library decodes the ids to, special tokens included."""
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
-    return df.mapInArrow(lambda b: decode_batches(b, shared.value), df.schema.add("decoded", "string"))
+    return df.mapInArrow(lambda b: decode_batches(b, shared.value), StructType([*df.schema, StructField("decoded", StringType())]))

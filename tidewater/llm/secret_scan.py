@@ -38,7 +38,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-_KEY_64 = re.compile(r"M[A-P][A-Za-z0-9+/\r\n]{38,}={0,2}")
+_KEY_64 = re.compile(r"M[A-P](?=[A-Za-z0-9+/\r\n]{38})")
+_RUN_64 = re.compile(r"[A-Za-z0-9+/\r\n]+={0,2}")
 _KEY_HEX = re.compile(r"30[0-9A-Fa-f]{62,}")
 _SSH_64 = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/\r\n]{40,}={0,2}")
 _SSH_MAGIC = b"openssh-key-v1\0"
@@ -144,9 +145,15 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("jwt", *m.span()) for m in _TOKEN.finditer(text) if is_token_header(m[0].partition(".")[0])]
+    end = 0
     for m in _KEY_64.finditer(text):
-        if size := private_key_length(_unpad(re.sub(r"[\r\n]", "", m[0]))):
-            found.append(("der", m.start(), _end_of(text, m.start(), -(-size * 4 // 3))))
+        outer = _element(_unpad(text[m.start() : m.start() + 8]), 0)
+        if m.start() < end or outer is None or outer[0] != _SEQUENCE:
+            continue
+        run = _RUN_64.match(text, m.start(), m.start() + 2 * outer[2] + 8)  # as much as the key can take
+        if size := private_key_length(_unpad(re.sub(r"[\r\n]", "", run[0]))):
+            end = _end_of(text, m.start(), -(-size * 4 // 3))
+            found.append(("der", m.start(), end))
     for m in _KEY_HEX.finditer(text):
         if size := private_key_length(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
             found.append(("der", m.start(), m.start() + 2 * size))
