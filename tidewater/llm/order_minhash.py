@@ -8,8 +8,9 @@ share these k-mers in the same order, which makes it likely for texts few edits
 apart, and not for texts that only use the same phrases.
 
 *Candidates.*  Texts that agree on a sketch fall into one bucket and are
-compared with one of its members, another one for each sketch, so the work grows
-with the bucket's size and not its square.
+compared with its first member.  Classes that then still share a bucket are
+compared once more, with another member for each bucket.  So the work grows with
+a bucket's size and not its square.
 
 *Verification.*  The word sequences are aligned within a band that is as wide as
 the allowed number of edits.  Texts are linked if
@@ -203,18 +204,34 @@ def near_duplicates(
 
     sketched = known.select("node", "text").mapInArrow(run, "node bigint, sketch array<bigint>").dropDuplicates(["node"])
     entries = cut_lineage(sketched).select("node", F.explode("sketch").alias("bucket"))
-    heads = entries.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = cut_lineage(
-        entries.join(heads, "bucket").where("node != head").select(F.least("node", "head").alias("node_1"), F.greatest("node", "head").alias("node_2")).distinct()
-    )
-    wanted = pairs.select(F.explode(F.array("node_1", "node_2")).alias("node")).distinct()
-    wanted = F.broadcast(wanted) if measured_size(wanted)[1] <= BROADCAST_BYTES else wanted
-    texts = cut_lineage(known.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
-    links = (
-        pairs.join(texts.toDF("node_1", "text_1"), "node_1").join(texts.toDF("node_2", "text_2"), "node_2").mapInArrow(_verify(threshold), "node_1 bigint, node_2 bigint")
-    )
-    joined = docs.select("key", F.when(F.col("text").isNotNull(), F.col("node")).alias("node")).join(classes(links), "node", "left")
-    placed = joined.select("key", "node", F.coalesce("class", "node").alias("class"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that the alignment confirms."""
+        wanted = pairs.select(F.explode(F.array("node_1", "node_2")).alias("node")).distinct()
+        wanted = F.broadcast(wanted) if measured_size(wanted)[1] <= BROADCAST_BYTES else wanted
+        texts = cut_lineage(known.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
+        both = pairs.select("node_1", "node_2").join(texts.toDF("node_1", "text_1"), "node_1").join(texts.toDF("node_2", "text_2"), "node_2")
+        return both.mapInArrow(_verify(threshold), "node_1 bigint, node_2 bigint")
+
+    one, two = F.least("node", "head").alias("node_1"), F.greatest("node", "head").alias("node_2")
+    heads = entries.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = cut_lineage(entries.join(heads, "bucket").where("node != head").select(one, two).distinct())
+    parts = classes(linked(pairs))
+
+    # Where a bucket still holds several classes, each is compared with another member.
+    apart = entries.join(parts, "node", "left").groupBy("bucket", F.coalesce("class", "node").alias("class")).agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("node"))
+    picked = F.min_by(F.struct("node", "class"), F.xxhash64("node", "bucket"))
+    others = apart.groupBy("bucket").agg(picked.alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    across = apart.join(others, "bucket").withColumn("head", F.col("other.node")).where("class != other.class")
+    more = cut_lineage(across.select(one, two).distinct().join(pairs, ["node_1", "node_2"], "left_anti"))
+    found = linked(more)
+    for side in ("node_1", "node_2"):  # links between classes
+        found = found.join(parts.toDF(side, "_class"), side, "left").withColumn(side, F.coalesce("_class", side)).drop("_class")
+    wider = classes(found.select("node_1", "node_2").distinct()).toDF("class", "wider")
+
+    joined = docs.select("key", F.when(F.col("text").isNotNull(), F.col("node")).alias("node")).join(parts, "node", "left")
+    own = joined.select("key", "node", F.coalesce("class", "node").alias("class")).join(wider, "class", "left")
+    placed = own.select("key", "node", F.coalesce("wider", "class").alias("class"))
     named = placed.where("class is not null").groupBy("class").agg(F.min("key").alias("class_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return placed.join(named, "class", "left").select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), "node", "class")
 
