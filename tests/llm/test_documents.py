@@ -83,7 +83,7 @@ def test_secrets(spark):
 
 
 def test_archives_round_trip(spark, tmp_path):
-    html = ["x" * 2500, "x" * 2500, None, "a\r\n\r\nWARC/1.1\r\nb\n" * 300, "", "\n", "é\n" * 3000, "small", "small"]
+    html = ["x" * 2500, "x" * 2500, None, "a\r\n\r\nWARC/1.1\r\nb\n" * 300, "", "\n", "é\n" * 3000, "small", "small", "ends in WARC/1.1"]
     pages = spark.createDataFrame([(i, "http://a/é b\n", h) for i, h in enumerate(html)] + [(None, None, "y")], "page_id long, url string, html string")
     warc.write(pages, f"{tmp_path}/warc", chunk_chars=1000)
     chunks = warc.read(spark, f"{tmp_path}/warc", chunk_bytes=700).collect()

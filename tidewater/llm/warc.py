@@ -9,9 +9,10 @@ row of its own, so that neither side ever builds the whole record.  The
 archives are gzip files written by Spark's text writer (every record ends in a
 line break), so they can go to any storage that Spark writes to.
 
-``read`` streams the archives' lines into a table of chunks: record id, chunk
-number, data, and the bytes and SHA-1 of the payload up to there.  Only one
-chunk and the running digest are held in memory.
+``read`` streams the archives that ``write`` made, record by record, into a table
+of chunks: record id, chunk number, data, and the bytes and SHA-1 of the payload
+up to there.  Only one segment, one chunk and the running digest are held in
+memory.
 
 A null payload counts as empty.  A null id makes a record of its own that
 nothing refers to.  Rows that repeat an id are records of their own.
@@ -33,6 +34,7 @@ from tidewater.llm.texts import small_batches
 from tidewater.operators.joins import measured_size
 
 CHUNK_CHARS = 1 << 20
+MARK = b"WARC/1.1\r\n"  # begins every record
 BROADCAST_BYTES = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:page:"
@@ -140,53 +142,48 @@ def _page(value: str | None) -> int | None:
     return int(digits) if digits else None
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    pairs = (line.partition(": ") for line in head.decode().split("\r\n"))
+    return {name.lower(): value for name, _, value in pairs}
+
+
 class ArchiveReader:
-    """Turns the lines of WARC files, given in order, into chunk rows."""
+    """Turns WARC files into chunk rows.  It takes them in the parts between two
+    ``MARK``s, in order; a part is a record unless a block has a mark inside."""
 
     def __init__(self, chunk_bytes: int, payloads: bool):
         self.chunk_bytes, self.payloads = chunk_bytes, payloads
-        self.fields: dict[str, str] | None = None  # of the record being read, while in its head
         self.left = 0  # bytes of the block still to come
         self.page: dict[str, str] = {}
         self.rows: list[tuple] = []
 
-    def line(self, line: bytes) -> None:
-        """Take in one line, given without its line break."""
+    def part(self, part: bytes) -> None:
         if self.left > 0:
-            self._block(line + b"\n" if self.left > len(line) else line[: self.left])
-        elif self.fields is not None:  # in a record's head, whose lines end in \r\n
-            text = line.rstrip(b"\r").decode()
-            if text:
-                name, _, value = text.partition(": ")
-                self.fields[name.lower()] = value
-            else:
-                self._begin()
-        elif line.startswith(b"WARC/"):
-            self.fields = {}
-
-    def _begin(self) -> None:
-        fields, self.fields = self.fields, None
+            self._block((part + MARK)[: self.left])
+        elif part.startswith(b"WARC-"):
+            head, _, rest = part.partition(b"\r\n\r\n")
+            self._begin(_fields(head))
+            self._block((rest + MARK)[: self.left])
+
+    def _begin(self, fields: dict[str, str]) -> None:
         self.left = int(fields["content-length"])
         if fields["warc-type"] != "continuation":
-            self.page, self.in_http, self.http = fields, True, {}
+            self.page, self.http, self.http_head = fields, None, b""
             self.bytes, self.digest, self.chunk, self.held, self.size = 0, hashlib.sha1(), 0, [], 0
         self.more = "warc-segment-number" in fields and "warc-segment-total-length" not in fields
 
     def _block(self, data: bytes) -> None:
         self.left -= len(data)
-        if self.in_http:
-            text = data.rstrip(b"\r\n").decode()
-            if text:
-                name, _, value = text.partition(": ")
-                self.http[name.lower()] = value
-            else:
-                self.in_http = False
-        else:
-            self.bytes += len(data)
-            self.digest.update(data)
-            if self.payloads:
-                self.held.append(data)
-                self.size += len(data)
+        if self.http is None:
+            head, end, data = (self.http_head + data).partition(b"\r\n\r\n")
+            self.http_head = head
+            if end:
+                self.http = _fields(head.partition(b"\r\n")[2])
+        self.bytes += len(data)
+        self.digest.update(data)
+        if self.payloads:
+            self.held.append(data)
+            self.size += len(data)
         done = self.left == 0 and not self.more
         if done or self.size >= self.chunk_bytes:
             self._emit(done)
@@ -220,10 +217,10 @@ def read(spark: SparkSession, path: str, payloads: bool = True, chunk_bytes: int
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ArchiveReader(chunk_bytes, payloads)
         for batch in batches:
-            for line in batch.column(0).cast(pa.binary()):
-                reader.line(line.as_py())
+            for part in batch.column(0).cast(pa.binary()):
+                reader.part(part.as_py())
                 if len(reader.rows) >= 1000 or reader.rows and payloads and len(reader.rows[-1][5] or b"") >= chunk_bytes:
                     yield reader.take()
         yield reader.take()
 
-    return spark.read.option("lineSep", "\n").text(path).mapInArrow(parse, CHUNK_SCHEMA)
+    return spark.read.option("lineSep", MARK.decode()).text(path).mapInArrow(parse, CHUNK_SCHEMA)
