@@ -33,6 +33,26 @@ def test_near_duplicates(spark):
     assert order_minhash.drop_near_duplicates(df.where("false")).count() == 0
 
 
+def test_near_duplicates_of_a_base_and_in_a_chain(spark):
+    rng = random.Random(6)
+
+    def edited(words, places):
+        return [f"new{rng.randint(0, 10**9)}" if i in places else w for i, w in enumerate(words)]
+
+    base, version = text_of(rng, 200).split(), text_of(rng, 200).split()
+    star = [base]
+    for _ in range(60):  # within 0.8 of the base, but not of each other
+        at = rng.randint(0, 165)
+        star.append(edited(base, range(at, at + 35)))
+    chain = [version]
+    for i in range(20):  # within 0.8 of the next versions only
+        chain.append(version := edited(version, range(i * 25 % 200, i * 25 % 200 + 25)))
+    texts = star + chain
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in order_minhash.near_duplicates(df).collect()}
+    assert got == {i: 0 if i < len(star) else len(star) for i in range(len(texts))}
+
+
 def test_edits_equal_brute_force():
     rng = random.Random(2)
     for _ in range(400):

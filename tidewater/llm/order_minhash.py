@@ -8,9 +8,12 @@ share these k-mers in the same order, which makes it likely for texts few edits
 apart, and not for texts that only use the same phrases.
 
 *Candidates.*  Texts that agree on a sketch fall into one bucket and are
-compared with its first member.  Classes that then still share a bucket are
-compared once more, with another member for each bucket.  So the work grows with
-a bucket's size and not its square.
+compared with its first member.  While a bucket still holds several classes, each
+of its texts is compared with the most alike ones of other classes, more of them
+every round, until none is left that could be linked.  How alike two texts can be
+at most is judged by the words they share; only pairs that this rules out are
+never aligned.  So the classes are those that comparing all pairs in every bucket
+would give, and groups that hang together need few comparisons.
 
 *Verification.*  The word sequences are aligned within a band that is as wide as
 the allowed number of edits.  Texts are linked if
@@ -39,6 +42,8 @@ WORDS = 5
 BROADCAST_BYTES = 8 << 20
 _GROUP_WORDS = 1 << 17
 _CELLS = 1 << 16  # words compared at once
+_BINS = 512
+_LOT = 1024  # members of a bucket that are looked at together, twice
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -166,6 +171,54 @@ def _verify(threshold: float):
     return run
 
 
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words of each text, and how many fall into each of ``_BINS``
+    bins (255 at most)."""
+    for batch in small_batches(batches, 1):
+        for at in range(0, batch.num_rows, 1024):
+            part = batch.slice(at, 1024)
+            words, bounds = word_sequences(part.column(1).to_pylist())
+            sizes = np.diff(bounds)
+            cells = np.repeat(np.arange(part.num_rows) * _BINS, sizes) + words % np.uint32(_BINS)
+            bins = np.minimum(np.bincount(cells, minlength=part.num_rows * _BINS), 255).astype(np.uint8)
+            rows = [row.tobytes() for row in bins.reshape(-1, _BINS)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], names=["node", "words", "bins"])
+
+
+def _nearest_apart(threshold: float, most: int):
+    """For every member of a lot up to ``most`` members of other classes that
+    the alignment may confirm and hasn't seen yet, the most alike first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.zeros((2, 0), dtype=np.int64)]
+            for lot in batch.column(0):
+                node, group, words = (lot.values.field(name).to_numpy() for name in ("node", "class", "words"))
+                bins = np.frombuffer(b"".join(lot.values.field("bins").to_pylist()), dtype=np.uint8).reshape(-1, _BINS)
+                seen = [set(x or ()) for x in lot.values.field("seen").to_pylist()]
+                for i in range(len(node)):
+                    longer = np.maximum(words, words[i])
+                    allowed = ((1 - threshold) * longer + 1e-9).astype(np.int64)
+                    gap = np.abs(words - words[i])
+                    other = np.flatnonzero((group != group[i]) & (gap <= allowed))
+                    unlike = np.maximum(bins[other], bins[i]) - np.minimum(bins[other], bins[i])
+                    # An edit takes away one word at most and adds one at most.
+                    edits = (gap[other] + unlike.sum(axis=1, dtype=np.int64)) / 2
+                    maybe = edits <= allowed[other]
+                    other, share = other[maybe], (edits / np.maximum(longer[other], 1))[maybe]
+                    new = []
+                    for j in other[np.argsort(share, kind="stable")]:
+                        if len(new) == most:
+                            break
+                        if node[j] not in seen[i] and node[i] not in seen[j]:
+                            new.append(node[j])
+                    pairs.append(np.array([np.minimum(new, node[i]), np.maximum(new, node[i])], dtype=np.int64))
+            one, two = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], names=["node_1", "node_2"])
+
+    return run
+
+
 def classes(links: DataFrame) -> DataFrame:
     """``node`` and ``class`` (its smallest node) of the connected parts of
     ``links`` (``node_1``, ``node_2``).  Every round takes the smallest class
@@ -205,33 +258,39 @@ def near_duplicates(
     sketched = known.select("node", "text").mapInArrow(run, "node bigint, sketch array<bigint>").dropDuplicates(["node"])
     entries = cut_lineage(sketched).select("node", F.explode("sketch").alias("bucket"))
 
+    one, two = F.least("node", "head").alias("node_1"), F.greatest("node", "head").alias("node_2")
+    heads = entries.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = cut_lineage(entries.join(heads, "bucket").where("node != head").select(one, two).distinct())
+    wanted = pairs.select(F.explode(F.array("node_1", "node_2")).alias("node")).distinct()
+    wanted = F.broadcast(wanted) if measured_size(wanted)[1] <= BROADCAST_BYTES else wanted
+    texts = cut_lineage(known.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
+
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of ``pairs`` that the alignment confirms."""
-        wanted = pairs.select(F.explode(F.array("node_1", "node_2")).alias("node")).distinct()
-        wanted = F.broadcast(wanted) if measured_size(wanted)[1] <= BROADCAST_BYTES else wanted
-        texts = cut_lineage(known.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
-        both = pairs.select("node_1", "node_2").join(texts.toDF("node_1", "text_1"), "node_1").join(texts.toDF("node_2", "text_2"), "node_2")
+        both = pairs.join(texts.toDF("node_1", "text_1"), "node_1").join(texts.toDF("node_2", "text_2"), "node_2")
         return both.mapInArrow(_verify(threshold), "node_1 bigint, node_2 bigint")
 
-    one, two = F.least("node", "head").alias("node_1"), F.greatest("node", "head").alias("node_2")
-    heads = entries.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = cut_lineage(entries.join(heads, "bucket").where("node != head").select(one, two).distinct())
     parts = classes(linked(pairs))
-
-    # Where a bucket still holds several classes, each is compared with another member.
-    apart = entries.join(parts, "node", "left").groupBy("bucket", F.coalesce("class", "node").alias("class")).agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("node"))
-    picked = F.min_by(F.struct("node", "class"), F.xxhash64("node", "bucket"))
-    others = apart.groupBy("bucket").agg(picked.alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    across = apart.join(others, "bucket").withColumn("head", F.col("other.node")).where("class != other.class")
-    more = cut_lineage(across.select(one, two).distinct().join(pairs, ["node_1", "node_2"], "left_anti"))
-    found = linked(more)
-    for side in ("node_1", "node_2"):  # links between classes
-        found = found.join(parts.toDF(side, "_class"), side, "left").withColumn(side, F.coalesce("_class", side)).drop("_class")
-    wider = classes(found.select("node_1", "node_2").distinct()).toDF("class", "wider")
+    profiles = cut_lineage(texts.mapInArrow(_profiles, "node bigint, words bigint, bins binary"))
+    seen, left, most = pairs, entries, 1
+    while True:
+        placed = left.join(parts, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
+        several = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count(F.lit(1)) / _LOT).alias("lots")).where("low != high")
+        apart = cut_lineage(placed.join(several.select("bucket", "lots"), "bucket"))
+        # A crowded bucket is dealt into blocks, and every two blocks make a lot.
+        block = F.pmod(F.xxhash64("node", "bucket"), "lots")
+        lots = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1), lambda x: F.least(x, block) * F.col("lots") + F.greatest(x, block))
+        before = seen.groupBy(F.col("node_2").alias("node")).agg(F.collect_list("node_1").alias("seen"))
+        members = apart.join(profiles, "node").join(before, "node", "left").withColumn("lot", F.explode(lots))
+        gathered = members.groupBy("bucket", "lot").agg(F.collect_list(F.struct("node", "class", "words", "bins", "seen")).alias("members"))
+        more = cut_lineage(gathered.select("members").mapInArrow(_nearest_apart(threshold, most), "node_1 bigint, node_2 bigint").distinct())
+        if more.isEmpty():
+            break
+        parts = classes(linked(more).union(parts.where("node != class")))
+        seen, left, most = seen.union(more), apart.select("bucket", "node"), 4 * most
 
     joined = docs.select("key", F.when(F.col("text").isNotNull(), F.col("node")).alias("node")).join(parts, "node", "left")
-    own = joined.select("key", "node", F.coalesce("class", "node").alias("class")).join(wider, "class", "left")
-    placed = own.select("key", "node", F.coalesce("wider", "class").alias("class"))
+    placed = joined.select("key", "node", F.coalesce("class", "node").alias("class"))
     named = placed.where("class is not null").groupBy("class").agg(F.min("key").alias("class_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return placed.join(named, "class", "left").select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), "node", "class")
 
