@@ -102,6 +102,22 @@ def test_secrets(spark):
     assert clean[1].count(secret_scan.REDACTED) == 6 and (clean[2], clean[3], clean[4]) == (None, "", "clean")
 
 
+def test_keys_in_escaped_indented_and_longer_text():
+    # Keys made up for this test; none opens anything.
+    key = der(0x30, der(2, b"\0") + b"".join(der(2, b"\xab\xcd" * 10) for _ in range(8)))
+    field = lambda body: len(body).to_bytes(4) + body
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"\7" * 51) + field(b"\5" * 90)
+    for kind, data in (("der", key), ("ssh", ssh)):
+        digits = base64.b64encode(data).decode()
+        for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n" + " " * 40):
+            body = gap.join(digits[i : i + 64] for i in range(0, len(digits), 64))
+            text = f"key: -----BEGIN-----{gap}{body}{gap}-----END-----"
+            (found,) = [x for x in secret_scan.find(text) if x[0] in ("der", "ssh")]
+            assert found[0] == kind and text[found[1] : found[2]].rstrip("\r\n") == body
+    text = "30FF30" + key.hex().upper() + "30" * 40
+    assert [x for x in secret_scan.find(text) if x[0] == "der"] == [("der", 6, 6 + 2 * len(key))]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["x" * 2500, "x" * 2500, None, "a\r\n\r\nWARC/1.1\r\nb\n" * 300, "", "\n", "é\n" * 3000, "small", "small", "ends in WARC/1.1"]
     pages = spark.createDataFrame([(i, "http://a/é b\n", h) for i, h in enumerate(html)] + [(None, None, "y")], "page_id long, url string, html string")

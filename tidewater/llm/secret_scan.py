@@ -11,6 +11,8 @@ exclusive):
   as what they claim to be.  ``jwt``: a signed token whose header is JSON with
   an algorithm.  ``der``: a private key in ASN.1, all nested lengths adding up.
   ``ssh``: an OpenSSH private key file with its length-prefixed fields.
+  Lines of base64 may be parted by line breaks, also escaped ones as in JSON, and
+  be indented.
 
 Null and empty texts have no spans.  Whole texts are read, one row at a time.
 """
@@ -38,10 +40,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-_KEY_64 = re.compile(r"M[A-P](?=[A-Za-z0-9+/\r\n]{38})")
-_RUN_64 = re.compile(r"[A-Za-z0-9+/\r\n]+={0,2}")
-_KEY_HEX = re.compile(r"30[0-9A-Fa-f]{62,}")
-_SSH_64 = re.compile(r"b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/\r\n]{40,}={0,2}")
+_BREAK = r"(?:(?:[\r\n]|\\+[rn])[\x20\t]*)"
+_BREAKS = re.compile(_BREAK + "+")
+_LINE_64 = re.compile(r"[A-Za-z0-9+/]+")
+_KEY_64 = re.compile(rf"M[A-P](?=((?:[A-Za-z0-9+/]|{_BREAK}){{38}}))")
+_KEY_HEX = re.compile(r"30(?=[0-9A-Fa-f]{62})")
+_RUN_HEX = re.compile(r"[0-9A-Fa-f]+")
+_SSH_64 = re.compile(rf"b3BlbnNzaC1rZXktdjEA(?:{_BREAK}*[A-Za-z0-9+/]){{40,}}[\r\n]*={{0,2}}")
 _SSH_MAGIC = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
@@ -124,16 +129,19 @@ def is_token_header(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _end_of(text: str, start: int, digits: int) -> int:
-    """Position after ``digits`` characters from ``start`` that aren't line
-    breaks, padding included."""
-    at = start
-    while digits:
-        digits -= text[at] not in "\r\n"
-        at += 1
-    while at < len(text) and text[at] == "=":
-        at += 1
-    return at
+def _digits(text: str, start: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` base64 digits from ``start`` without the breaks between
+    them, and the position after the last one, padding included."""
+    lines, at, end = [], start, start
+    while most and (line := _LINE_64.match(text, at, at + most)):
+        lines.append(line[0])
+        most -= len(line[0])
+        at = end = line.end()
+        if gap := _BREAKS.match(text, at):
+            at = gap.end()
+    while end < len(text) and text[end] == "=":
+        end += 1
+    return "".join(lines), end
 
 
 def find(text: str | None) -> list[tuple[str, int, int]]:
@@ -147,17 +155,26 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
     found += [("jwt", *m.span()) for m in _TOKEN.finditer(text) if is_token_header(m[0].partition(".")[0])]
     end = 0
     for m in _KEY_64.finditer(text):
-        outer = _element(_unpad(text[m.start() : m.start() + 8]), 0)
+        outer = _element(_unpad(_BREAKS.sub("", m[0] + m[1])[:8]), 0)
         if m.start() < end or outer is None or outer[0] != _SEQUENCE:
             continue
-        run = _RUN_64.match(text, m.start(), m.start() + 2 * outer[2] + 8)  # as much as the key can take
-        if size := private_key_length(_unpad(re.sub(r"[\r\n]", "", run[0]))):
-            end = _end_of(text, m.start(), -(-size * 4 // 3))
+        most = -(-outer[2] * 4 // 3)
+        if m.start() + most > len(text):
+            continue
+        digits, after = _digits(text, m.start(), most)
+        if private_key_length(_unpad(digits)):
+            end = after
             found.append(("der", m.start(), end))
+    end = 0
     for m in _KEY_HEX.finditer(text):
-        if size := private_key_length(bytes.fromhex(m[0][: len(m[0]) // 2 * 2])):
-            found.append(("der", m.start(), m.start() + 2 * size))
-    found += [("ssh", *m.span()) for m in _SSH_64.finditer(text) if is_ssh_key(_unpad(re.sub(r"[\r\n]", "", m[0])))]
+        outer = _element(bytes.fromhex(text[m.start() : m.start() + 12]), 0)
+        if m.start() < end or outer is None or m.start() + 2 * outer[2] > len(text):
+            continue
+        run = _RUN_HEX.match(text, m.start(), m.start() + 2 * outer[2])[0]
+        if size := private_key_length(bytes.fromhex(run[: len(run) // 2 * 2])):
+            end = m.start() + 2 * size
+            found.append(("der", m.start(), end))
+    found += [("ssh", *m.span()) for m in _SSH_64.finditer(text) if is_ssh_key(_unpad(_BREAKS.sub("", m[0])))]
     found.sort(key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
     return found
 
