@@ -75,3 +75,14 @@ def run_id() -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{data_root(spark)}/runs/{job}/{run_id()}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder of ``job`` and read it back.
+
+    Like ``cut_lineage``, but compact and split anew when read.  Used where
+    several steps need the same rows, or where rows must not change if a task
+    runs again."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
