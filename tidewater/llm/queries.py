@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, contamination, cover_tree, language_id, language_model, order_minhash, perspectives, quality, secret_scan, warc
+from tidewater.llm import bpe, contamination, cover_tree, language_id, language_model, mixing, order_minhash, perspectives, quality, secret_scan, warc
+from tidewater.operators.numbering import number_rows
 from tidewater.sources.tables import read_table
 from tidewater.workspace import run_dir
 
@@ -120,3 +121,14 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     return read_table(spark, data_dir, "documents").select("doc_id", "text").mapInArrow(digest, schema)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix takes of every document.  Sources weigh 5, 2 and 1 in
+    turn, by name, those without a name last."""
+    documents = read_table(spark, data_dir, "documents")
+    names = documents.select("source").distinct()
+    turns = number_rows(names, [], [F.col("source").isNull(), F.col("source")], "turn")
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("turn") % 3 + 1).cast("int"))
+    mixed = mixing.mix(documents, turns.select("source", weight.alias("weight")))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
