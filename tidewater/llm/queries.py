@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, contamination, cover_tree, language_id, language_model, mixing, order_minhash, perspectives, quality, secret_scan, warc
+from tidewater.llm import bpe, contamination, cover_tree, language_id, language_model, merkle, mixing, order_minhash, perspectives, quality, secret_scan, warc
 from tidewater.operators.numbering import number_rows
 from tidewater.sources.tables import read_table
 from tidewater.workspace import run_dir
@@ -132,3 +133,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.col("turn") % 3 + 1).cast("int"))
     mixed = mixing.mix(documents, turns.select("source", weight.alias("weight")))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a delivery in which one
+    document in five has lost its capitals A to Z."""
+    documents = read_table(spark, data_dir, "documents")
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select(
+        F.col("doc_id").alias("id"),
+        F.col("source").alias("group"),
+        merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(_fold(5) == 0, merkle.row_digest(*fields, small)).alias("claimed"),
+    )
+    return merkle.prove(leaves).withColumnRenamed("id", "doc_id")
