@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, contamination, cover_tree, language_id, language_model, merkle, mixing, order_minhash, perspectives, quality, secret_scan, warc
+from tidewater.llm import bpe, contamination, cover_tree, language_id, language_model, merkle, mixing, order_minhash, perspectives, quality, resampling, secret_scan, warc
 from tidewater.operators.numbering import number_rows
 from tidewater.sources.tables import read_table
 from tidewater.workspace import run_dir
@@ -148,3 +148,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(_fold(5) == 0, merkle.row_digest(*fields, small)).alias("claimed"),
     )
     return merkle.prove(leaves).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document in twenty, drawn to resemble the benchmark's texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
