@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.texts import small_batches
 from tidewater.operators.numbering import number_rows
+from tidewater.workspace import stored
 
 BUCKETS = 10_000
 ORDERS = 3
@@ -182,7 +183,8 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 5, min_word
 
     Returns ``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank`` of every
     document; ``rank`` counts the drawn ones from 1 and is null for the others."""
-    weighed = weigh(documents, bucket_gains(feature_counts(documents), feature_counts(target)))
+    # Stored, since numbering reads its rows twice: once to find even slices.
+    weighed = stored(weigh(documents, bucket_gains(feature_counts(documents), feature_counts(target))), "resampling")
     # Fewer than ``min_words`` words give fewer features than this.
     enough = F.col("n_features") >= sum(max(min_words - n, 0) for n in range(ORDERS))
     scored = weighed.withColumn("score", F.col("weight") + _noise(seed)).withColumn("_enough", enough)
