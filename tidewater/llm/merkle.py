@@ -156,7 +156,8 @@ def prove(rows: DataFrame) -> DataFrame:
     all siblings from leaf to root), ``folded_root`` (from the claimed leaf) and
     ``verified``."""
     tree = F.coalesce(F.concat(F.lit("="), "group"), F.lit("-")).alias("tree")  # '-' sorts before '='
-    leaves = rows.select("id", tree, F.col("leaf").alias("digest"), F.nullif("claimed", "leaf").alias("claimed"))
+    leaves = rows.select("id", tree, F.col("leaf").alias("digest"), "claimed")
+    leaves = stored(leaves, "merkle")  # numbering reads its rows twice: once to find even slices
     leaves = stored(number_rows(leaves, ["tree"], [F.asc("id"), F.asc("digest"), F.asc("claimed")]), "merkle")
     outer = stored(_outer_nodes(leaves.select("tree", "position", "digest")), "merkle")
 
