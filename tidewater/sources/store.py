@@ -35,6 +35,12 @@ def _check_ident(value: str) -> str:
     return value
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class TableStore:
     """Publish, read and list versions of tables in one namespace."""
 
