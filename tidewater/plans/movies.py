@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import skew_safe_join
+from tidewater.operators.recommend import neighbours, recommend
 from tidewater.operators.similarity import cosine_pairs, cosine_pairs_with, latest_ratings
 from tidewater.operators.sketches import approx_distinct_by
 from tidewater.sources.files import read_csv, write_lines
 from tidewater.sources.tables import read_table
-from tidewater.workspace import input_tag, run_dir
+from tidewater.workspace import input_tag, run_dir, stored
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def movie_pair_similarity(spark: SparkSession, data_dir: str, output: str | None
     """Cosine similarity and co-rater count of every co-rated movie pair,
     written as a Parquet dataset (``output`` or a fresh run folder) and
     returned as read back from it."""
-    pairs = cosine_pairs(latest_ratings(_ratings(spark, data_dir)))
+    pairs = cosine_pairs(stored(latest_ratings(_ratings(spark, data_dir)), "effective_ratings"))
     target = output or run_dir(spark, "movie_pairs")
     pairs.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -89,6 +90,17 @@ def similar_movies_for_target(
     )
 
 
+def user_movie_recommendations(
+    spark: SparkSession, data_dir: str, k: int = 10, neighbours_per_movie: int = 10, min_support: int = 50
+) -> DataFrame:
+    """For every user the ``k`` unrated movies that are most similar to those the
+    user rated, liked ones counting more.  ``min_support``: pairs of movies need
+    more co-raters than this."""
+    effective = stored(latest_ratings(_ratings(spark, data_dir)), "effective_ratings")
+    near = stored(neighbours(cosine_pairs(effective), neighbours_per_movie, min_support), "movie_neighbours")
+    return recommend(effective, near, k)
+
+
 def ratings_with_titles_skewed_join(
     spark: SparkSession, data_dir: str, broadcast_rows: int = 2_000_000, buckets: int | None = None
 ) -> DataFrame:
