@@ -1,20 +1,22 @@
-"""Graph building blocks: adjacency lists to edges, breadth-first search.
-
-Breadth-first search runs one join per level between the current frontier
-and the edge table.  The edge table is deduplicated and hash-partitioned by
-source vertex once, then checkpointed, so each level only shuffles the
-(small) frontier; the visited set is checkpointed every level so the plan
-does not grow with the depth.  Runtime statistics (AQE) decide per level
-whether the frontier is broadcast or shuffled.
+"""Graph building blocks: adjacency lists to edges, breadth-first search, ranks.
+
+Searches and ranks walk the same edges many times.  ``store_graph`` therefore writes
+them once as a table bucketed by source vertex.  Each step then only shuffles the
+vertices to the edges' buckets; the edges are read where they lie.  Edges of a
+vertex with very many are dealt over several parts, and the vertex is sent to each
+of them, so a hub does not make one bucket much larger than the others.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as T
-from tidewater.workspace import cut_lineage
+from tidewater.workspace import run_dir, stored
 
 
 def adjacency_edges(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -44,42 +46,92 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("vertex_id")).agg(F.count("dst").alias("degree"))
 
 
-def _distinct_edges(edges: DataFrame, partitions: int | None) -> DataFrame:
+@dataclass
+class Graph:
+    """``edges``: ``src``, ``part``, ``dst`` and ``times`` (how often an edge
+    occurs), bucketed by ``src`` and, if there are hubs, ``part``.  ``hubs``: the vertices whose edges
+    lie in more than one part, and their number of ``parts``; None if there are none."""
+
+    edges: DataFrame
+    hubs: DataFrame | None
+
+
+def store_graph(edges: DataFrame, part_edges: int = 1_000_000) -> Graph:
+    """Write the edges with a ``dst`` as a bucketed table, in parts of about
+    ``part_edges`` edges."""
     spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = edges.where(F.col("dst").isNotNull()).select("src", "dst").distinct()
-    return cut_lineage(distinct.repartition(n, "src"))
-
-
-def bfs_distances(
-    edges: DataFrame,
-    source: int,
-    max_depth: int,
-    stop_at: int | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = stored(edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")), "graph")
+    hubs, parted = None, distinct.withColumn("part", F.lit(0))
+    if distinct.count() > part_edges:  # else no vertex can have more
+        counts = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > part_edges)
+        hubs = stored(counts.select("src", F.ceil(F.col("_n") / part_edges).cast("int").alias("parts")), "graph")
+        part = F.coalesce(F.pmod(F.xxhash64("dst"), "parts"), F.lit(0)).cast("int")
+        parted = distinct.join(hubs, "src", "left").withColumn("part", part).drop("parts")
+    table = f"edges_{uuid.uuid4().hex}"
+    keys = ["src"] if hubs is None else ["src", "part"]
+    writer = parted.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy("src")
+    writer.option("path", run_dir(spark, "graph")).saveAsTable(table)
+    stored_edges = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the name only; the files stay, and the frame reads them
+    return Graph(stored_edges, hubs)
+
+
+def _leave(graph: Graph, vertices: DataFrame) -> DataFrame:
+    """The edges that start at ``vertices`` (``src`` and other columns)."""
+    if graph.hubs is None:
+        return graph.edges.join(vertices, "src")
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    sent = vertices.join(graph.hubs, "src", "left").select(*vertices.columns, parts)
+    return graph.edges.join(sent, ["src", "part"])
+
+
+_LEVELS_PER_FRAME = 16
+
+
+def bfs_distances(graph: Graph, source: int, max_depth: int, stop_at: int | None = None) -> DataFrame:
     """(vertex_id, distance) of every vertex reachable from ``source`` along
     directed edges in at most ``max_depth`` hops, the source at distance 0.
 
-    When ``stop_at`` is given the search ends after the level that reaches
-    that vertex.
-    """
-    spark = edges.sparkSession
-    graph = _distinct_edges(edges, partitions)
-    visited = cut_lineage(spark.range(1).select(F.lit(source).cast("bigint").alias("vertex_id"), F.lit(0).alias("distance")))
-    frontier = visited.select("vertex_id")
+    Each level is written once.  When ``stop_at`` is given the search ends after
+    the level that reaches that vertex."""
+    spark = graph.edges.sparkSession
+    frontier = spark.range(1).select(F.lit(source).cast("bigint").alias("vertex_id"), F.lit(0).alias("distance"))
+    visited = frontier
     for level in range(1, max_depth + 1):
-        reached = (
-            frontier.join(graph, frontier["vertex_id"] == graph["src"])
-            .select(F.col("dst").alias("vertex_id"))
-            .distinct()
-            .join(visited, "vertex_id", "left_anti")
-        )
-        new = cut_lineage(reached.select("vertex_id", F.lit(level).alias("distance")))
-        if new.isEmpty():
+        reached = _leave(graph, frontier.select(F.col("vertex_id").alias("src"))).select(F.col("dst").alias("vertex_id")).distinct()
+        frontier = stored(reached.join(visited, "vertex_id", "left_anti").select("vertex_id", F.lit(level).alias("distance")), "bfs")
+        if frontier.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(new))
-        frontier = new.select("vertex_id")
-        if stop_at is not None and not new.where(F.col("vertex_id") == stop_at).isEmpty():
+        visited = visited.unionByName(frontier)
+        if level % _LEVELS_PER_FRAME == 0:  # keeps the plan short in deep graphs
+            visited = stored(visited, "bfs")
+        if stop_at is not None and not frontier.where(F.col("vertex_id") == stop_at).isEmpty():
             break
     return visited
+
+
+def page_ranks(graph: Graph, vertices: DataFrame, damping: float = 0.85, tolerance: float = 1e-5, max_steps: int = 500) -> DataFrame:
+    """(vertex_id, rank) of all ``vertices``: the share of time that a random walk
+    spends at each.  With probability ``damping`` it follows an edge, repeated ones
+    more often; otherwise, and where no edge leaves, it jumps to any vertex.
+
+    Stops once no rank changes by more than ``tolerance`` of itself, which leaves it
+    within about ``tolerance / (1 - damping)`` of the solution."""
+    out = graph.edges.groupBy(F.col("src").alias("vertex_id")).agg(F.sum("times").alias("out"))
+    vertices = stored(vertices.select("vertex_id").distinct().join(out, "vertex_id", "left"), "ranks")
+    total = vertices.count()
+    ranks = vertices.withColumn("rank", F.lit(1.0 / max(total, 1)))
+    dead_ends = (vertices.where("out is null").count()) / max(total, 1)
+    for _ in range(max_steps):
+        leaving = ranks.where("out is not null").select(F.col("vertex_id").alias("src"), (F.col("rank") / F.col("out")).alias("_each"))
+        arriving = _leave(graph, leaving).groupBy(F.col("dst").alias("vertex_id")).agg(F.sum(F.col("_each") * F.col("times")).alias("_in"))
+        base = (1 - damping + damping * dead_ends) / max(total, 1)
+        new = F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))
+        moved = ranks.join(arriving, "vertex_id", "left").select("vertex_id", "out", new.alias("rank"), (F.abs(new - F.col("rank")) / new).alias("_change"))
+        moved = stored(moved, "ranks")
+        seen = moved.agg(F.sum(F.when(F.col("out").isNull(), F.col("rank"))).alias("dead"), F.max("_change").alias("change"), F.sum("rank").alias("all")).first()
+        ranks, dead_ends = moved.drop("_change"), seen["dead"] or 0.0
+        if seen["change"] is None or seen["change"] <= tolerance:
+            return ranks.select("vertex_id", (F.col("rank") / F.lit(seen["all"] or 1.0)).alias("rank"))
+    raise RuntimeError(f"ranks still change after {max_steps} steps")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.graph import adjacency_edges, bfs_distances, out_degrees
+from tidewater.operators.graph import adjacency_edges, bfs_distances, out_degrees, page_ranks, store_graph
 from tidewater.sources.tables import read_table
+from tidewater.workspace import stored
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def least_connected_heroes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_bfs_distances(spark: SparkSession, data_dir: str, source: int = 1, max_depth: int = 10) -> DataFrame:
     """Fewest hops from ``source`` to every vertex reachable within ``max_depth``."""
-    return bfs_distances(_edges(spark, data_dir), source, max_depth).select(
+    return bfs_distances(store_graph(_edges(spark, data_dir)), source, max_depth).select(
         "vertex_id", F.col("distance").cast("int").alias("distance")
     )
 
@@ -63,22 +64,30 @@ def degrees_of_separation(
     schema = "source bigint, target bigint, level int, hits bigint"
     if source == target:
         return spark.createDataFrame([(source, target, 0, 0)], schema)
-    edges = _edges(spark, data_dir)
-    visited = bfs_distances(edges, source, max_depth, stop_at=target)
+    graph = store_graph(_edges(spark, data_dir))
+    visited = bfs_distances(graph, source, max_depth, stop_at=target)
     found = visited.where(F.col("vertex_id") == target).select("distance").first()
     if found is None:
         return spark.createDataFrame([(source, target, None, None)], schema)
     level = int(found["distance"])
     previous = visited.where(F.col("distance") == level - 1).select("vertex_id")
     hits = (
-        edges.where(F.col("dst") == target)
-        .join(previous, edges["src"] == previous["vertex_id"], "left_semi")
+        graph.edges.where(F.col("dst") == target)
+        .join(previous, F.col("src") == previous["vertex_id"], "left_semi")
         .select(
             F.lit(source).cast("bigint").alias("source"),
             F.lit(target).cast("bigint").alias("target"),
             F.lit(level).cast("int").alias("level"),
+            "times",
         )
         .groupBy("source", "target", "level")
-        .agg(F.count(F.lit(1)).alias("hits"))
+        .agg(F.sum("times").alias("hits"))
     )
     return hits
+
+
+def hero_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Influence of every vertex: links from influential vertices count more."""
+    edges = stored(_edges(spark, data_dir), "graph")
+    vertices = edges.select(F.col("src").alias("vertex_id")).union(edges.where("dst is not null").select("dst"))
+    return page_ranks(store_graph(edges), vertices, damping)
