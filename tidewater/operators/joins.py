@@ -54,12 +54,13 @@ def skew_safe_join(
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     hot_share: float = 0.01,
     buckets: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``fact`` and ``dim`` on ``key`` (columns of both,
-    ``key`` once)."""
+    """Join of ``fact`` and ``dim`` on ``key`` (columns of both, ``key`` once);
+    with ``how="left"`` fact rows without a partner stay."""
     dim_rows, dim_bytes = measured_size(dim)
     if dim_rows <= broadcast_rows and dim_bytes <= broadcast_bytes:
-        return fact.join(F.broadcast(dim), key)
+        return fact.join(F.broadcast(dim), key, how)
     spark = fact.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys(fact, key, hot_share).withColumn("_hot", F.lit(True)))
@@ -71,4 +72,4 @@ def skew_safe_join(
         "_salt",
         F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))),
     ).drop("_hot")
-    return salted_fact.join(salted_dim, [key, "_salt"]).drop("_salt")
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

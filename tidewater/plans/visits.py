@@ -9,6 +9,8 @@ shuffle by user with a sort inside each partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tidewater.operators.sequences import with_next, with_previous, with_running
 from tidewater.operators.sketches import approx_distinct_by
 from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
-from tidewater.workspace import input_tag
+from tidewater.workspace import input_tag, stored
 
 VISIT_COLUMNS = ["visit_id", "user_id", "ts", "received_at", "page", "amount", "device"]
 
@@ -37,16 +39,17 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessionize(views: DataFrame, gap_minutes: int = 30, keep: Sequence[str] = ()) -> DataFrame:
     """Minutes since the user's previous view (0 for the first) and a 0-based
     session number that rises at every gap longer than ``gap_minutes``
-    (gaps are measured in whole seconds).
+    (gaps are measured in whole seconds).  Other columns to ``keep`` follow.
 
     Windows are partitioned by (user, UTC day) with the previous view and
     the break count carried across days (``operators.sequences``), so one
     very active user is spread over one task per day."""
     order = ["ts", "visit_id"]
-    dated = views.select("visit_id", "user_id", "ts", epoch_seconds("ts").alias("_sec"), utc_date("ts").alias("_day"))
+    dated = views.select("visit_id", "user_id", "ts", epoch_seconds("ts").alias("_sec"), utc_date("ts").alias("_day"), *keep)
+    dated = stored(dated, "sessions")  # read for rows, daily ends and daily totals
     with_prev = with_previous(dated, "user_id", "_day", order, "_sec", "_prev_sec")
     gap = F.coalesce((F.col("_sec") - F.col("_prev_sec")).cast("double"), F.lit(0.0))
     with_gap = with_prev.withColumn("_gap", gap)
@@ -58,6 +61,7 @@ def sessionize(views: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "ts",
         (F.col("_gap") / 60).alias("minutes_since_prev"),
         F.col("_session").cast("int").alias("session"),
+        *keep,
     )
 
 
@@ -65,6 +69,42 @@ def visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
     return sessionize(distinct_visits(spark, data_dir), gap_minutes)
 
 
+def ab_session_funnel(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of users with an even id ('A') and all others ('B') that get to the
+    cart, then to the checkout and then to a purchase.
+
+    Steps count in the order of the views.  A session's first cart view and last
+    purchase are found by a partial aggregation; only checkout views are then held
+    against them, so a session of any length needs no sort."""
+    views = stored(sessionize(distinct_visits(spark, data_dir), gap_minutes, keep=["page", "amount"]), "funnel")
+    at = F.struct("ts", "visit_id")
+    session = ["user_id", "session"]
+    ends = views.groupBy(*session).agg(
+        F.min(F.when(F.col("page") == "/cart", at)).alias("cart"),
+        F.max(F.when(F.col("amount").isNotNull(), at)).alias("purchase"),
+    )
+    checkouts = views.where("page = '/checkout'").select(*session, at.alias("checkout"))
+    reached = (
+        checkouts.join(ends.where("cart is not null"), session)
+        .where("checkout > cart")
+        .groupBy(*session)
+        .agg(F.coalesce(F.max(F.col("purchase") >= F.col("checkout")), F.lit(False)).alias("bought"))
+    )
+    variant = F.when(F.col("user_id") % 2 == 0, "A").otherwise("B").alias("variant")
+    counts = (
+        ends.join(reached, session, "left")
+        .groupBy(variant)
+        .agg(
+            F.count_if(F.col("session") == 0).alias("users"),  # everyone has a first session
+            F.count(F.lit(1)).alias("sessions"),
+            F.count("cart").alias("cart_sessions"),
+            F.count("bought").alias("checkout_sessions"),
+            F.count_if("bought").alias("purchase_sessions"),
+        )
+    )
+    return counts.withColumn("conversion", F.col("purchase_sessions") / F.col("sessions"))
+
+
 def _daily_purchases(purchases_df: DataFrame) -> DataFrame:
     """Purchase sum and count per (user, date): a partial aggregation, so a
     very active user becomes at most one row per day before any window."""
