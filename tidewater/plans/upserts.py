@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.merge import merge_latest
 from tidewater.sources.store import TableStore
 from tidewater.sources.tables import read_table
-from tidewater.workspace import input_tag
+from tidewater.workspace import input_tag, stored
 
 CUSTOMER_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "phone", "signup_date",
@@ -75,30 +75,36 @@ def orders_latest_status(spark: SparkSession, data_dir: str, files: Sequence[str
 TRACKED = ["email", "phone", "loyalty_points"]
 
 
-def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated versions of each customer's email, phone and loyalty points.
-
-    Per customer and file the latest record wins as in the upsert; a new
-    version starts whenever a tracked value changes from one file to the
-    next.  ``valid_to`` is the start of the next version (NULL for the
-    current one).  Windows are per customer, whose records are few.
-    """
-    rows = customer_updates(read_table(spark, data_dir, "raw_customers"))
-    per_file = (
-        rows.groupBy("id", "file_date")
-        .agg(F.max(F.struct(*CUSTOMER_COLUMNS)).alias("r"))
-        .select("id", "file_date", *[F.col(f"r.{c}").alias(c) for c in TRACKED])
-    )
+def _versions(observed: DataFrame) -> DataFrame:
+    """Dated versions from one record per customer and file date: a new version
+    starts whenever a tracked value changes.  Windows are per customer, who has at
+    most one record a day."""
     by_time = Window.partitionBy("id").orderBy("file_date")
     tracked = F.struct(*TRACKED)
-    changed = per_file.withColumn(
-        "_changed", ~F.lag(tracked).over(by_time).eqNullSafe(tracked)
-    ).where("_changed")
-    versions = changed.select(
+    changed = observed.withColumn("_changed", ~F.lag(tracked).over(by_time).eqNullSafe(tracked)).where("_changed")
+    return changed.select(
         F.col("id").alias("customer_id"),
         *TRACKED,
         F.col("file_date").alias("valid_from"),
         F.lead("file_date").over(by_time).alias("valid_to"),
         F.row_number().over(by_time).cast("int").alias("version"),
-    )
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
+    ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def customer_history_scd2(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Merge customer files (all, or the given ``files``) into the stored history of
+    each customer's email, phone and loyalty points, and return it.
+
+    ``valid_to`` is the start of the next version (null for the current one).  What
+    each file said about a customer is stored beside the history, so a late file
+    splits the version it falls into, and files may come in any order or again.
+    Only the customers in the new files get their versions anew."""
+    store = _store(spark, data_dir)
+    updates = stored(customer_updates(_files(read_table(spark, data_dir, "raw_customers"), files)), "customer_updates")
+    observed = merge_latest(store, "customer_observations", updates, ["id", "file_date"], CUSTOMER_COLUMNS)
+    touched = updates.select("id").distinct()
+    history = _versions(observed.join(touched, "id", "left_semi"))
+    previous = store.read("customer_history")
+    if previous is not None:
+        history = previous.join(touched.withColumnRenamed("id", "customer_id"), "customer_id", "left_anti").unionByName(history)
+    return store.publish("customer_history", history)
