@@ -92,8 +92,8 @@ def predict(df: DataFrame, model: LanguageModel, keep: list[str], text: str = "t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        for batch in small_batches(batches, len(keep)):
-            texts = batch.column(len(keep)).to_pylist()
+        for batch in small_batches(batches, place):
+            texts = batch.column(place).to_pylist()
             if fitted.languages and texts:
                 scores, letters = log_likelihoods(fitted, texts)
                 best = scores.argmax(axis=1)
@@ -104,6 +104,6 @@ def predict(df: DataFrame, model: LanguageModel, keep: list[str], text: str = "t
                 names, share = [UNKNOWN] * len(texts), np.zeros(len(texts))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(share)], names=[*keep, "lang_pred", "score"])
 
-    kept = df.select(*keep)
-    schema = kept.schema.add("lang_pred", "string").add("score", "double")
-    return df.select(*keep, F.col(text).alias("_text")).mapInArrow(score, schema)
+    place = keep.index(text) if text in keep else len(keep)  # a kept text isn't sent twice
+    schema = df.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    return df.select(*keep, *([] if text in keep else [text])).mapInArrow(score, schema)

@@ -8,17 +8,22 @@ share these k-mers in the same order, which makes it likely for texts few edits
 apart, and not for texts that only use the same phrases.
 
 *Candidates.*  Texts that agree on a sketch fall into one bucket and are
-compared with its first member.  While a bucket still holds several classes, each
-of its texts is compared with the most alike ones of other classes, more of them
-every round, until none is left that could be linked.  How alike two texts can be
-at most is judged by the words they share; only pairs that this rules out are
+compared with its first member.  A bucket that still holds several classes then
+goes to one task, or to several if it is crowded, which compares the texts of
+different classes with each other, the most alike first, and reports only links
+that join two classes: fewer than the texts it was given.  How alike two texts can
+be at most is judged by the words they share; only pairs that this rules out are
 never aligned.  So the classes are those that comparing all pairs in every bucket
-would give, and groups that hang together need few comparisons.
+would give.
 
 *Verification.*  The word sequences are aligned within a band that is as wide as
 the allowed number of edits.  Texts are linked if
 ``1 - edits / longer length >= threshold``; linked texts form classes.
 
+*Recall.*  Two texts meet in a bucket with a chance of 0.6 if four fifths of their
+words agree in order, 0.85 at 0.85, 0.94 at 0.88 and 0.99 from 0.9 on.  Texts that
+share 0.8 of their five-word runs are above that.  More ``sketches`` find more.
+
 Equal texts are one node from the start, however many copies there are.  Texts
 under five words are only linked to equal ones.  A null text is a class of its
 own; a class is named by its smallest id.  Texts are told apart by a 64-bit
@@ -41,9 +46,8 @@ from tidewater.workspace import cut_lineage
 WORDS = 5
 BROADCAST_BYTES = 8 << 20
 _GROUP_WORDS = 1 << 17
-_CELLS = 1 << 16  # words compared at once
-_BINS = 512
-_LOT = 1024  # members of a bucket that are looked at together, twice
+_BINS = (512, 2048)  # a quick look, then a closer one
+_LOT, _LOT_BYTES = 512, 1 << 20  # members of a bucket in one block, and bytes of their words
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -116,105 +120,131 @@ def _pairs_apart(a: np.ndarray, b: np.ndarray) -> float:
     return (max(len(p), len(q)) - np.minimum(in_p, in_q).sum()) / 2
 
 
-def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
-    """Edits (insert, delete, replace) between two sequences, or None if there
-    are more than ``most``.  For each number of edits it follows how far every
-    diagonal of the band gets."""
+def _edits_in_band(a: list[int], b: list[int], most: int) -> int | None:
+    """Edits between ``a`` and ``b`` if they are no more than ``most``, from the
+    diagonals up to ``most`` off the main one.
+
+    A column of the alignment is held as bits, one for each of its cells: where
+    the cost rises or falls from the cell above (Hyyrö 2003).  The column moves
+    down by one cell with every word of ``b``."""
     n, m = len(a), len(b)
     if abs(n - m) > most:
         return None
-    if n and m and _pairs_apart(a, b) > most:
+    last = 1 << 2 * most
+    cells = 2 * last - 1
+    rise, fall, cost = cells & -(1 << most), 0, most  # cost: of the column's last cell
+    places: dict[int, tuple[int, int]] = {}  # word of a → column when it was set, its cells
+    give_up = 2 * most + m - n
+    for j in range(-most, m):
+        if j + most < n:
+            word = a[j + most]
+            set_at, held = places.get(word, (j, 0))
+            places[word] = (j, held >> (j - set_at) | last)
+        if j < 0:
+            continue
+        set_at, held = places.get(b[j], (j, 0))
+        equal = held >> (j - set_at)
+        free = (((equal & rise) + rise) ^ rise | equal | fall) & cells  # no dearer than the cell diagonally before
+        right_up = fall | cells & ~(free | rise)
+        right_down = free & rise
+        if not free & last:
+            cost += 1
+            if cost > give_up:
+                return None
+        free >>= 1
+        rise, fall = right_down | cells & ~(free | right_up), free & right_up
+    below = (last - 1) & -(1 << n - m + most)  # cells after the end of a
+    cost += (fall & below).bit_count() - (rise & below).bit_count()
+    return cost if cost <= most else None
+
+
+def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """Edits (insert, delete, replace) between two sequences, or None if there
+    are more than ``most``.  A narrow band is tried first."""
+    if abs(len(a) - len(b)) > most:
+        return None
+    short = min(len(a), len(b))
+    apart = np.flatnonzero(a[:short] != b[:short])
+    start = int(apart[0]) if len(apart) else short
+    a, b, short = a[start:], b[start:], short - start
+    apart = np.flatnonzero(a[len(a) - short :][::-1] != b[len(b) - short :][::-1])
+    end = int(apart[0]) if len(apart) else short
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    if not len(a) or not len(b):
+        return len(a) + len(b)
+    if _pairs_apart(a, b) > most:
         return None
-    a = np.append(a.astype(np.int64), -1)  # the ends match nothing
-    b = np.append(b.astype(np.int64), -2)
-    goal = m - n
-    reach = np.full(2 * most + 3, -(1 << 40), dtype=np.int64)  # words of a used, by diagonal
-    middle = most + 1
-    for edits in range(most + 1):
-        low, high = middle - edits, middle + edits + 1
-        if edits == 0:
-            reach[middle] = 0
-        else:
-            stay = reach[low:high] + 1
-            insert = reach[low - 1 : high - 1]
-            delete = reach[low + 1 : high + 1] + 1
-            reach[low:high] = np.maximum(np.maximum(stay, insert), delete)
-        shift = np.arange(low - middle, high - middle)
-        at = np.minimum(np.minimum(reach[low:high], n), m - shift)
-        live = np.flatnonzero((at >= 0) & (at + shift >= 0))
-        step = 16
-        while len(live):  # slide along equal words
-            i = at[live, None] + np.arange(step)
-            j = i + shift[live, None]
-            same = a[np.minimum(i, n)] == b[np.minimum(j, m)]
-            run = np.where(same.all(axis=1), step, same.argmin(axis=1))
-            at[live] += run
-            live = live[run == step]
-            step = max(16, min(2 * step, _CELLS // max(len(live), 1)))
-        reach[low:high] = at
-        if abs(goal) <= edits and reach[middle + goal] >= n:
-            return edits
-    return None
+    one, two, band = a.tolist(), b.tolist(), min(most, 32)
+    while (edits := _edits_in_band(one, two, band)) is None and band < most:
+        band = min(most, 8 * band)
+    return edits
+
+
+def _allowed(threshold: float, words: np.ndarray | int) -> np.ndarray:
+    """Edits that still link two texts, the longer of which has ``words``."""
+    return np.floor((1 - threshold) * np.asarray(words) + 1e-9).astype(np.int64)
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the 32-bit hashes of its words."""
+    for batch in small_batches(batches, 1):
+        words, bounds = word_sequences(batch.column(1).to_pylist())
+        rows = [words[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["node", "words"])
 
 
 def _verify(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 3):
-            one, bounds_1 = word_sequences(batch.column("text_1").to_pylist())
-            two, bounds_2 = word_sequences(batch.column("text_2").to_pylist())
+        for batch in batches:
             keep = []
-            for i in range(batch.num_rows):
-                a, b = one[bounds_1[i] : bounds_1[i + 1]], two[bounds_2[i] : bounds_2[i + 1]]
-                keep.append(edits_within(a, b, int((1 - threshold) * max(len(a), len(b)) + 1e-9)) is not None)
+            for one, two in zip(batch.column("words_1"), batch.column("words_2")):
+                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in (one, two))
+                keep.append(edits_within(a, b, int(_allowed(threshold, max(len(a), len(b))))) is not None)
             yield batch.select(["node_1", "node_2"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of words of each text, and how many fall into each of ``_BINS``
-    bins (255 at most)."""
-    for batch in small_batches(batches, 1):
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
-            words, bounds = word_sequences(part.column(1).to_pylist())
-            sizes = np.diff(bounds)
-            cells = np.repeat(np.arange(part.num_rows) * _BINS, sizes) + words % np.uint32(_BINS)
-            bins = np.minimum(np.bincount(cells, minlength=part.num_rows * _BINS), 255).astype(np.uint8)
-            rows = [row.tobytes() for row in bins.reshape(-1, _BINS)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], names=["node", "words", "bins"])
-
-
-def _nearest_apart(threshold: float, most: int):
-    """For every member of a lot up to ``most`` members of other classes that
-    the alignment may confirm and hasn't seen yet, the most alike first."""
-
+def _joining_links(lot: pa.StructArray, bucket: int, threshold: float) -> Iterator[tuple[int, int]]:
+    """Links between texts of different classes in a lot, as few as are needed
+    to join all classes that any link joins.  Texts that meet in several buckets
+    are compared in the first of them."""
+    words = [np.frombuffer(x.as_buffer(), dtype=np.uint32) for x in lot.field("words")]
+    order = np.argsort([len(w) for w in words], kind="stable")
+    words = [words[i] for i in order]
+    sizes = np.array([len(w) for w in words])
+    node, group, block = (lot.field(name).to_numpy()[order] for name in ("node", "class", "block"))
+    sketches = lot.field("sketch").flatten().to_numpy().reshape(len(words), -1)[order]
+    before = sketches[:, : int(np.argmax(sketches[0] == bucket))]
+    bins = [np.stack([np.minimum(np.bincount(w % np.uint32(n), minlength=n), 255).astype(np.uint8) for w in words]) for n in _BINS]
+    two_blocks = block.min() != block.max()  # either block is compared within itself elsewhere
+    maybe = [np.zeros((3, 0), dtype=np.int64)]
+    for i in range(len(words)):
+        near = slice(i + 1, int(np.searchsorted(sizes, sizes[i] / threshold + 1e-6, side="right")))
+        fresh = (group[near] != group[i]) & ~(before[near] == before[i]).any(axis=1)
+        if two_blocks:
+            fresh &= block[near] != block[i]
+        other = np.flatnonzero(fresh) + i + 1
+        for table in bins:  # an edit takes away one word at most and adds one at most
+            unlike = np.maximum(table[other], table[i]) - np.minimum(table[other], table[i])
+            spare = 2 * _allowed(threshold, sizes[other]) - (sizes[other] - sizes[i]) - unlike.sum(axis=1, dtype=np.int64)
+            other, spare = other[spare >= 0], spare[spare >= 0]
+        maybe.append(np.stack([np.full(len(other), i), other, spare]))
+    one, two, spare = np.concatenate(maybe, axis=1)
+    group = group.copy()
+    for k in np.argsort(-spare, kind="stable"):
+        i, j = one[k], two[k]
+        if group[i] != group[j] and edits_within(words[i], words[j], int(_allowed(threshold, sizes[j]))) is not None:
+            yield node[i], node[j]
+            group[group == group[j]] = group[i]
+
+
+def _join_lots(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [np.zeros((2, 0), dtype=np.int64)]
-            for lot in batch.column(0):
-                node, group, words = (lot.values.field(name).to_numpy() for name in ("node", "class", "words"))
-                bins = np.frombuffer(b"".join(lot.values.field("bins").to_pylist()), dtype=np.uint8).reshape(-1, _BINS)
-                seen = [set(x or ()) for x in lot.values.field("seen").to_pylist()]
-                for i in range(len(node)):
-                    longer = np.maximum(words, words[i])
-                    allowed = ((1 - threshold) * longer + 1e-9).astype(np.int64)
-                    gap = np.abs(words - words[i])
-                    other = np.flatnonzero((group != group[i]) & (gap <= allowed))
-                    unlike = np.maximum(bins[other], bins[i]) - np.minimum(bins[other], bins[i])
-                    # An edit takes away one word at most and adds one at most.
-                    edits = (gap[other] + unlike.sum(axis=1, dtype=np.int64)) / 2
-                    maybe = edits <= allowed[other]
-                    other, share = other[maybe], (edits / np.maximum(longer[other], 1))[maybe]
-                    new = []
-                    for j in other[np.argsort(share, kind="stable")]:
-                        if len(new) == most:
-                            break
-                        if node[j] not in seen[i] and node[i] not in seen[j]:
-                            new.append(node[j])
-                    pairs.append(np.array([np.minimum(new, node[i]), np.maximum(new, node[i])], dtype=np.int64))
-            one, two = np.concatenate(pairs, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two)], names=["node_1", "node_2"])
+            for bucket, lot in zip(batch.column(0).to_pylist(), batch.column(1)):
+                links = np.array(list(_joining_links(lot.values, bucket, threshold)), dtype=np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["node_1", "node_2"])
 
     return run
 
@@ -256,38 +286,33 @@ def near_duplicates(
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(some)), lists], names=["node", "sketch"])
 
     sketched = known.select("node", "text").mapInArrow(run, "node bigint, sketch array<bigint>").dropDuplicates(["node"])
-    entries = cut_lineage(sketched).select("node", F.explode("sketch").alias("bucket"))
+    sketched = cut_lineage(sketched)
+    entries = sketched.select("node", F.explode("sketch").alias("bucket"))
 
-    one, two = F.least("node", "head").alias("node_1"), F.greatest("node", "head").alias("node_2")
     heads = entries.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = cut_lineage(entries.join(heads, "bucket").where("node != head").select(one, two).distinct())
-    wanted = pairs.select(F.explode(F.array("node_1", "node_2")).alias("node")).distinct()
+    shared = cut_lineage(entries.join(heads, "bucket").select("bucket", "node", "head"))
+    wanted = shared.select("node").distinct()
     wanted = F.broadcast(wanted) if measured_size(wanted)[1] <= BROADCAST_BYTES else wanted
-    texts = cut_lineage(known.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"]))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` that the alignment confirms."""
-        both = pairs.join(texts.toDF("node_1", "text_1"), "node_1").join(texts.toDF("node_2", "text_2"), "node_2")
-        return both.mapInArrow(_verify(threshold), "node_1 bigint, node_2 bigint")
-
-    parts = classes(linked(pairs))
-    profiles = cut_lineage(texts.mapInArrow(_profiles, "node bigint, words bigint, bins binary"))
-    seen, left, most = pairs, entries, 1
-    while True:
-        placed = left.join(parts, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
-        several = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.ceil(F.count(F.lit(1)) / _LOT).alias("lots")).where("low != high")
-        apart = cut_lineage(placed.join(several.select("bucket", "lots"), "bucket"))
-        # A crowded bucket is dealt into blocks, and every two blocks make a lot.
-        block = F.pmod(F.xxhash64("node", "bucket"), "lots")
-        lots = F.transform(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1), lambda x: F.least(x, block) * F.col("lots") + F.greatest(x, block))
-        before = seen.groupBy(F.col("node_2").alias("node")).agg(F.collect_list("node_1").alias("seen"))
-        members = apart.join(profiles, "node").join(before, "node", "left").withColumn("lot", F.explode(lots))
-        gathered = members.groupBy("bucket", "lot").agg(F.collect_list(F.struct("node", "class", "words", "bins", "seen")).alias("members"))
-        more = cut_lineage(gathered.select("members").mapInArrow(_nearest_apart(threshold, most), "node_1 bigint, node_2 bigint").distinct())
-        if more.isEmpty():
-            break
-        parts = classes(linked(more).union(parts.where("node != class")))
-        seen, left, most = seen.union(more), apart.select("bucket", "node"), 4 * most
+    texts = known.join(wanted, "node", "left_semi").select("node", "text").dropDuplicates(["node"])
+    words = cut_lineage(texts.mapInArrow(_sequences, "node bigint, words binary"))
+
+    pairs = shared.where("node != head").select(F.col("head").alias("node_1"), F.col("node").alias("node_2")).distinct()
+    both = pairs.join(words.toDF("node_1", "words_1"), "node_1").join(words.toDF("node_2", "words_2"), "node_2")
+    parts = classes(both.mapInArrow(_verify(threshold), "node_1 bigint, node_2 bigint"))
+
+    placed = shared.join(parts, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
+    several = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    apart = cut_lineage(placed.join(several.select("bucket"), "bucket"))
+    held = words.join(apart.select("node").distinct(), "node").join(sketched, "node")
+    apart = apart.join(cut_lineage(held), "node")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / _LOT, F.sum(F.octet_length("words")) / _LOT_BYTES))
+    # A crowded bucket is dealt into blocks, and every two blocks make a lot.
+    members = apart.join(apart.groupBy("bucket").agg(blocks.alias("blocks")), "bucket")
+    members = members.withColumn("block", F.pmod(F.xxhash64("node", "bucket"), "blocks"))
+    lots = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: F.least(x, "block") * F.col("blocks") + F.greatest(x, "block"))
+    gathered = members.withColumn("lot", F.explode(lots)).groupBy("bucket", "lot").agg(F.collect_list(F.struct("node", "class", "block", "words", "sketch")).alias("members"))
+    more = gathered.select("bucket", "members").mapInArrow(_join_lots(threshold), "node_1 bigint, node_2 bigint")
+    parts = classes(more.union(parts.where("node != class")))
 
     joined = docs.select("key", F.when(F.col("text").isNotNull(), F.col("node")).alias("node")).join(parts, "node", "left")
     placed = joined.select("key", "node", F.coalesce("class", "node").alias("class"))
@@ -298,15 +323,16 @@ def near_duplicates(
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``documents`` with one row of each class: that with the smallest key.
     Rows with null texts stay."""
-    found = cut_lineage(near_duplicates(documents, key, text, threshold).toDF("_key", "_first", "_node", "_class").where("_class is not null"))
-    losers = found.where("not (_key <=> _first)").select("_key", "_node").distinct()
+    found = cut_lineage(near_duplicates(documents, key, text, threshold).toDF("key", "first", "node", "class").where("class is not null"))
+    losers = found.where("not (key <=> first)").select(F.col("key").alias("lost"), F.col("node").alias("text_of")).distinct()
     losers = F.broadcast(losers) if measured_size(losers)[1] <= BROADCAST_BYTES else losers
-    node = F.xxhash64(documents[text])
-    left = documents.join(losers, documents[key].eqNullSafe(losers["_key"]) & (node == losers["_node"]) & documents[text].isNotNull(), "left_anti")
+    node = F.when(F.col(text).isNotNull(), F.xxhash64(text))
+    rows = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), node.alias("node"))
+    left = rows.join(losers, F.col("key").eqNullSafe(F.col("lost")) & (F.col("node") == F.col("text_of")), "left_anti")
     # Rows that repeat a key are still several to a class; only they are compared again.
-    firsts = found.where("_key <=> _first")
-    several = firsts.join(firsts.groupBy("_class").count().where("count > 1"), "_class").select("_node", "_class").distinct()
+    firsts = found.where("key <=> first")
+    several = firsts.join(firsts.groupBy("class").count().where("count > 1"), "class").select("node", "class").distinct()
     if several.isEmpty():
-        return left
-    marked = left.join(several, (F.xxhash64(left[text]) == several["_node"]) & left[text].isNotNull(), "left")
-    return marked.where("_class is null").union(marked.where("_class is not null").dropDuplicates(["_class"])).select(*documents.columns)
+        return left.select("row.*")
+    marked = left.join(several, "node", "left")
+    return marked.where("class is null").union(marked.where("class is not null").dropDuplicates(["class"])).select("row.*")
