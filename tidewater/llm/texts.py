@@ -51,6 +51,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: int | str, size: in
             end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right")))
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()  # Python workers live on between tasks
 
 
 def pieces(texts: Iterable[str | None], size: int = PIECE_CHARS) -> Iterator[tuple[list[int], list[str]]]:
