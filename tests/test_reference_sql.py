@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck
-from tidewater.plans import events, graph, logs, mart, movies, posts, quality, retail, retail_reports, upserts, visits, warehouse, weather
+from tidewater.plans import events, graph, incidents, logs, marketing, mart, movies, posts, quality, retail, retail_reports, upserts, visits, warehouse, weather
 from tidewater.plans import sql as reference
 
 JOBS = {
@@ -27,7 +27,7 @@ JOBS = {
     "hashtag_count_per_post": posts.hashtag_count_per_post,
     "hashtag_occurrences": posts.hashtag_occurrences,
 }
-for _module in (events, graph, logs, mart, quality, retail, retail_reports, upserts, visits, warehouse):
+for _module in (events, graph, incidents, logs, marketing, mart, quality, retail, retail_reports, upserts, visits, warehouse):
     for _name in reference.available():
         if _name not in JOBS and hasattr(_module, _name):
             JOBS[_name] = getattr(_module, _name)

@@ -46,6 +46,31 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("vertex_id")).agg(F.count("dst").alias("degree"))
 
 
+def closeness_of_circles(edges: DataFrame) -> DataFrame:
+    """For every vertex of ``edges`` (``src``, ``dst`` or null) its ``neighbours``,
+    the ``triangles`` it is part of and its ``clustering``: the share of pairs of its
+    neighbours that are linked.  Direction, repeats and loops don't count.
+
+    Links are turned to lead from the vertex with fewer neighbours to that with more.
+    Then none has more than the square root of twice the number of links, and the
+    pairs that could close a triangle stay few even around a hub."""
+    one, two = F.least("src", "dst"), F.greatest("src", "dst")
+    links = stored(edges.where("src != dst").select(one.alias("a"), two.alias("b")).distinct(), "graph")
+    degrees = stored(links.select(F.explode(F.array("a", "b")).alias("vertex_id")).groupBy("vertex_id").agg(F.count(F.lit(1)).alias("neighbours")), "graph")
+    placed = links.join(degrees.toDF("a", "n_a"), "a").join(degrees.toDF("b", "n_b"), "b")
+    ends = F.array_sort(F.array(F.struct(F.col("n_a").alias("n"), F.col("a").alias("id")), F.struct(F.col("n_b").alias("n"), F.col("b").alias("id"))))
+    turned = stored(placed.select(ends.alias("e")).select(F.col("e")[0]["id"].alias("low"), F.col("e")[1].alias("high")), "graph")
+    open_pairs = turned.alias("x").join(turned.alias("y"), "low").where("x.high < y.high")
+    open_pairs = open_pairs.select("low", F.col("x.high.id").alias("v"), F.col("y.high.id").alias("w"))
+    closing = turned.select(F.col("low").alias("v"), F.col("high.id").alias("w"))
+    found = open_pairs.join(closing, ["v", "w"]).select(F.explode(F.array("low", "v", "w")).alias("vertex_id"))
+    counts = found.groupBy("vertex_id").agg(F.count(F.lit(1)).alias("triangles"))
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id")).where("vertex_id is not null").distinct()
+    joined = vertices.join(degrees, "vertex_id", "left").join(counts, "vertex_id", "left").fillna(0, ["neighbours", "triangles"])
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return joined.withColumn("clustering", F.when(pairs > 0, F.col("triangles") / pairs).otherwise(0.0))
+
+
 @dataclass
 class Graph:
     """``edges``: ``src``, ``part``, ``dst`` and ``times`` (how often an edge

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.graph import adjacency_edges, bfs_distances, out_degrees, page_ranks, store_graph
+from tidewater.operators.graph import adjacency_edges, bfs_distances, closeness_of_circles, out_degrees, page_ranks, store_graph
 from tidewater.sources.tables import read_table
 from tidewater.workspace import stored
 
@@ -29,6 +29,11 @@ def hero_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_degrees(_edges(spark, data_dir))
 
 
+def hero_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each vertex's neighbours are linked to each other."""
+    return closeness_of_circles(_edges(spark, data_dir))
+
+
 def most_connected_hero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertex with the highest degree (ties: smaller id) and its name."""
     top = out_degrees(_edges(spark, data_dir)).orderBy(F.desc("degree"), F.asc("vertex_id")).limit(1)

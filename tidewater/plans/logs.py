@@ -143,6 +143,20 @@ def approx_heavy_hitter_ips(spark: SparkSession, data_dir: str, share: float = 0
     return found.select(F.col("item").alias("ip"), F.col("count").alias("requests"))
 
 
+APP_LINE_HEAD = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s+(\S+)"
+
+
+def dated_errors(lines: DataFrame) -> DataFrame:
+    """``ts`` and ``level`` (upper case) of the ERROR and FATAL lines that begin
+    with a time, which is UTC."""
+    line = F.col("line")
+    parsed = lines.where(line.rlike(APP_LINE_HEAD)).select(
+        F.try_to_timestamp(F.concat(F.regexp_extract(line, APP_LINE_HEAD, 1), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")).alias("ts"),
+        F.upper(F.regexp_extract(line, APP_LINE_HEAD, 2)).alias("level"),
+    )
+    return parsed.where(F.col("level").isin("ERROR", "FATAL") & F.col("ts").isNotNull())
+
+
 def app_log_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per level token (token 2, case kept; NULL when missing)."""
     tokens = T.whitespace_tokens("line")

@@ -5,6 +5,7 @@ duplicate detection and imputation."""
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from tidewater.functions import cleaning as C
-from tidewater.sources.tables import read_table
+from tidewater.operators.spelling import nearest_entries
+from tidewater.sources.tables import RETAIL_FEEDS, read_table
+from tidewater.workspace import stored
 
 # Fixed category vocabulary of the product catalogue, in priority order.
 CATEGORY_VOCABULARY = ["Electronics", "Furniture", "Office Supplies", "Home & Kitchen", "Toys", "Sports", "Books"]
@@ -108,6 +111,43 @@ def snap_category_typos(
 ORDER_RULES = ["quantity_not_positive", "discount_out_of_range", "ship_before_order", "negative_amount"]
 
 
+def surname_typo_suggestions(spark: SparkSession, data_dir: str, min_customers: int = 2, max_edits: int = 2) -> DataFrame:
+    """For every surname with fewer than ``min_customers`` customers the nearest
+    one that has as many."""
+    rows = standardize_customer_rows(read_table(spark, data_dir, "raw_customers")).where("last_name is not null")
+    customers = rows.groupBy(F.lower("last_name").alias("surname")).agg(F.count_distinct("customer_id").alias("customers"))
+    customers = stored(customers, "surnames")
+    shared = customers.where(F.col("customers") >= min_customers).toDF("entry", "weight")
+    rare = customers.where(F.col("customers") < min_customers).select(F.col("surname").alias("word"))
+    return nearest_entries(rare, shared, max_edits).withColumnRenamed("word", "surname")
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per text column of ``df``: ``rows``, ``missing`` ones, and of the
+    other values the number of ``distinct_values``, the most frequent with its count,
+    and the ``max_length``.  Values are counted first, so that a column's few frequent
+    ones are added up where they are read."""
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])))
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("value").isNull() | F.upper(F.trim("value")).isin("", "NULL", "N/A")
+    known = F.when(~missing, F.struct((-F.col("n")).alias("n"), "value"))
+    profile = counts.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("missing"),
+        F.count(known).alias("distinct_values"),
+        F.min(known).alias("top"),
+        F.coalesce(F.max(F.when(~missing, F.length("value"))), F.lit(0)).alias("max_length"),
+    )
+    top = [F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.n"), F.lit(0)).alias("top_count")]
+    return profile.select("column_name", "rows", "missing", "distinct_values", *top, "max_length")
+
+
+def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every column of the three raw retail feeds."""
+    profiles = [profile_columns(read_table(spark, data_dir, table)).select(F.lit(feed).alias("feed"), "*") for feed, table in RETAIL_FEEDS.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def validate_order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw order rows breaking each value rule (all four rules reported)."""
     orders = read_table(spark, data_dir, "raw_orders")

@@ -164,10 +164,10 @@ def next_page_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def visits_partitioned_export(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -> DataFrame:
+def publish_visits_by_day(spark: SparkSession, data_dir: str, read_back: bool = True) -> DataFrame | str:
     """Publish the distinct visits partitioned by UTC ``visit_date`` as a new
     version of table ``visits_by_day`` (replacing the previous export as the
-    current table) and read back one day from that day's folder alone.
+    current table).  Returns it, or with ``read_back=False`` its folder.
 
     Rows are range-partitioned on (visit_date, visit_id) before the write,
     so each task writes one or a few day folders and a busy day is split
@@ -179,7 +179,13 @@ def visits_partitioned_export(spark: SparkSession, data_dir: str, day: str = "20
         .withColumn("visit_date", utc_date("ts"))
         .repartitionByRange("visit_date", "visit_id")
     )
-    folder = store.publish("visits_by_day", by_day, partition_by=["visit_date"], read_back=False)
+    return store.publish("visits_by_day", by_day, partition_by=["visit_date"], read_back=read_back)
+
+
+def visits_partitioned_export(spark: SparkSession, data_dir: str, day: str = "2024-06-01") -> DataFrame:
+    """Publish the visits by day and read back one day from that day's folder
+    alone."""
+    folder = publish_visits_by_day(spark, data_dir, read_back=False)
     day_folder = f"{folder}/visit_date={day}"
     try:
         rows = spark.read.option("basePath", folder).parquet(day_folder)

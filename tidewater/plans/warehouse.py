@@ -81,3 +81,18 @@ def sales_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     report = [(name, counts[name].get["source_rows"], counts[name].get["clean_rows"], table.count()) for name, table in loaded.items()]
     store.publish("load_report", spark.createDataFrame(report, "table_name string, source_rows long, clean_rows long, target_rows long"))
     return loaded["orders"]
+
+
+def slow_selling_stock(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` stocked products that sold the fewest units, after loading the
+    warehouse; of equal ones those with the most money in stock."""
+    sold = sales_warehouse_load(spark, data_dir).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    products = TableStore(spark, f"warehouse_{input_tag(data_dir)}").read("products").where("stock_quantity > 0")
+    stock = products.join(sold, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        F.coalesce("units_sold", F.lit(0)).alias("units_sold"),
+        "stock_quantity",
+        (F.col("stock_quantity") * F.col("cost")).cast("decimal(21,2)").alias("stock_value"),
+    )
+    return stock.orderBy("units_sold", F.desc("stock_value"), "product_id").limit(k)

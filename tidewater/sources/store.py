@@ -112,6 +112,17 @@ class TableStore:
         # With the written schema: partition values such as '01' stay text.
         return self.spark.read.schema(schema).parquet(path) if read_back else path
 
+    def add_part(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` beside the earlier parts of ``name``, a table that only
+        grows.  A write that fails leaves no rows behind."""
+        version = max(time.time_ns() // 1000, (self.latest(name) or 0) + 1)
+        df.write.parquet(f"{self.location(name)}/version={version}")
+
+    def read_parts(self, name: str, schema: str) -> DataFrame:
+        """All parts of ``name`` together; no rows if there are none."""
+        parts = [f"{self.location(name)}/version={v}" for v in self.versions(name)]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+
     def _point_catalog(self, name: str, path: str, schema: StructType, partition_by: list[str] | None) -> None:
         """Make ``path`` the current table ``name``.  A partitioned version gets
         a catalog table of its own, and ``name`` is a view that moves to it in
@@ -126,12 +137,17 @@ class TableStore:
             spark.sql(f"CREATE TABLE {own} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{_quoted(path)}'")
             spark.catalog.recoverPartitions(own)
             spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {own}")
-        elif spark.catalog.tableExists(table):
+        elif spark.catalog.tableExists(table) and _columns(spark.table(table).schema) == _columns(schema):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quoted(path)}'")
             spark.sql(f"REFRESH TABLE {table}")
-        else:
+        else:  # a definition with other columns is replaced; the files are never touched
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
             spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
 
 
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema]
+
+
 def _quoted(path: str) -> str:
     return path.replace("'", "\\'")

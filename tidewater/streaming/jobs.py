@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as T
+from tidewater.functions.times import utc_floor
+from tidewater.plans.logs import dated_errors
 from tidewater.plans.retail import order_rules
 from tidewater.streaming.sinks import BatchFolderSink, latest_per_key, read_batches
 
@@ -78,7 +80,7 @@ def trending_hashtags_stream(spark: SparkSession, source_dir: str, output_dir: s
     posts = _stream(spark, source_dir, files_per_trigger)
     tags = posts.select(
         "post_id",
-        F.date_trunc("hour", "posted_at").alias("window_start"),
+        utc_floor("posted_at", 3600).alias("window_start"),
         F.explode(F.array_distinct(F.transform(T.hashtags("text"), F.lower))).alias("hashtag"),
     )
     sink = BatchFolderSink(f"{output_dir}/batches", lambda batch: batch.distinct())
@@ -87,22 +89,12 @@ def trending_hashtags_stream(spark: SparkSession, source_dir: str, output_dir: s
     return once.groupBy("hashtag", "window_start").agg(F.count(F.lit(1)).alias("posts"))
 
 
-# A timestamped application-log line: time, whitespace, level token.
-LOG_HEAD_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\s+(\S+)"
-
-
 def error_counts_stream(spark: SparkSession, source_dir: str, output_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """ERROR and FATAL lines (level token upper-cased) per 5-minute window.
 
     The stream keeps no state: each micro-batch writes its own counts and the
     result adds them up, so no line is ever too late."""
-    lines = _stream(spark, source_dir, files_per_trigger)
-    line = F.col("line")
-    parsed = lines.where(line.rlike(LOG_HEAD_PATTERN)).select(
-        F.try_to_timestamp(F.regexp_extract(line, LOG_HEAD_PATTERN, 1), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
-        F.upper(F.regexp_extract(line, LOG_HEAD_PATTERN, 2)).alias("level"),
-    )
-    errors = parsed.where(F.col("level").isin("ERROR", "FATAL") & F.col("ts").isNotNull())
+    errors = dated_errors(_stream(spark, source_dir, files_per_trigger))
     placed = errors.select("level", F.window("ts", "5 minutes")["start"].alias("window_start"))
 
     def count(batch: DataFrame) -> DataFrame:
