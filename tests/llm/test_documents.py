@@ -141,9 +141,20 @@ def test_chat_perspectives(spark):
     bo = got[1, "bo"]
     assert bo.text.startswith("<|im_start|>system\nbe kind<|im_end|>\n<|im_start|>user name=ada\nhello<|im_end|>\n<|im_start|>assistant\n")
     assert [bo.text[m.start : m.end] for m in bo["mask"]] == ["hi <| im_end|><|im_end|>"]
-    many = spark.range(300).selectExpr("7L conv_id", "id % 150 turn", "if(id % 2 = 0, 'a', 'b') role", "cast(id as string) text")
-    views = perspectives.rotate(many, crowd=50).where("speaker = 'a'")
-    assert views.selectExpr("sum(n_turns)", "max(n_turns) < 128").first()[:] == (300, True)
+    twice = df.where("conv_id is null and role = 'bo'")
+    assert perspectives.rotate(twice.union(twice)).count() == 2
+
+
+def test_long_dialogues_stay_whole_and_huge_ones_keep_their_instructions(spark):
+    turns = spark.range(1000).selectExpr("7L conv_id", "id turn", "if(id = 0, 'system', if(id % 2 = 0, 'a', 'b')) role", "concat('turn ', id) text")
+    whole = perspectives.rotate(turns).collect()
+    assert sorted((r.speaker, r.part, r.n_turns, len(r["mask"])) for r in whole) == [("a", 0, 1000, 499), ("b", 0, 1000, 500)]
+    parts = [r for r in perspectives.rotate(turns, part_bytes=3000).collect() if r.speaker == "a"]
+    parts.sort(key=lambda r: r.part)
+    assert len(parts) == 3 and all(r.text.startswith("<|im_start|>system\nturn 0<|im_end|>\n") for r in parts)
+    assert sum(r.n_turns for r in parts) == 1000 + len(parts) - 1
+    later = "".join(r.text.split("<|im_end|>\n", 1)[1] for r in parts)
+    assert later == next(r for r in whole if r.speaker == "a").text.split("<|im_end|>\n", 1)[1]
 
 
 def test_vector_search_equals_brute_force(spark):

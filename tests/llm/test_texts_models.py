@@ -71,6 +71,20 @@ def test_word_counts_and_log_probabilities(spark):
         assert r.score < 0
 
 
+def test_network_learns_from_all_texts(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{(k + j) % 12}" for j in range(60)) for k in rng.integers(0, 12, 600)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "id long, text string").repartition(4)
+    held_out = spark.createDataFrame([(0, texts[0])], "id long, text string")
+
+    def score():
+        return language_model.score(held_out, language_model.train(df, size=8, max_chars=2000), "id").first().score
+
+    with_all = score()
+    monkeypatch.setattr(language_model, "learn_from_all", lambda documents, text, head, net, seen: net)
+    assert with_all > score() + 0.3
+
+
 def test_network_gradients_and_windows():
     rng = np.random.default_rng(0)
     net = language_model._new_network(np.array([9.0, 8, 7, 3, 2, 1, 5]), 4, 3, rng)

@@ -9,8 +9,9 @@ shuffle that grows with the corpus.  Words with at least one token in
 memory.  The others meet the count table in a join.
 
 *Network.*  A gated recurrent network in numpy predicts the next token from all
-before it.  It is trained by truncated backpropagation on a bounded sample.  The
-output is factored: first the class of the word, then the word within its class.
+before it.  It is trained by truncated backpropagation: first on a sample, then
+every task trains a copy on its share of all documents, and the copies are averaged.
+The output is factored: first the class of the word, then the word within its class.
 Words rarer than one in ``2**MODEL_BITS`` share one output; which of them it is
 is left to their counts, ``(count + 1) / (tokens + distinct + 1)`` among them.
 
@@ -23,13 +24,16 @@ A null text counts as empty: one end token.
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +45,8 @@ MODEL_BITS = 13
 END = b""  # no word is empty
 COUNTED_AT_ONCE = 400_000
 _WINDOW_STATES = 1 << 16
+LEARNED = ("inputs", "gates", "class_out", "class_bias", "word_out", "word_bias")
+SLOTS = 64
 
 
 def words(text: str | None) -> list[bytes]:
@@ -138,31 +144,74 @@ def _new_network(counts: np.ndarray, size: int, classes: int, rng: np.random.Gen
     )
 
 
-def train_network(
-    texts: list[np.ndarray], counts: np.ndarray, size: int = 32, classes: int = 40, lanes: int = 64, span: int = 16, epochs: int = 2, rate: float = 0.05, seed: int = 3
-) -> Network:
-    """Truncated backpropagation over ``texts`` (token numbers, each text
-    ending in its end token) laid in ``lanes``; gradients go back ``span``
-    steps, the state goes on."""
+def train_network(texts: list[np.ndarray], counts: np.ndarray, size: int = 32, classes: int = 40, lanes: int = 64, epochs: int = 2, seed: int = 3) -> tuple[Network, dict[str, np.ndarray]]:
+    """A new network after ``epochs`` passes over ``texts``, and the sums that
+    ``learn`` goes on from."""
     rng = np.random.default_rng(seed)
     net = _new_network(np.maximum(counts, 1).astype(float), size, classes, rng)
-    names = ["inputs", "gates", "class_out", "class_bias", "word_out", "word_bias"]
-    seen = {name: np.full_like(getattr(net, name), 1e-3) for name in names}
+    seen = {name: np.full_like(getattr(net, name), 1e-3) for name in LEARNED}
     for _ in range(epochs if texts else 0):
-        mixed = [texts[i] for i in rng.permutation(len(texts))]
-        stream = np.concatenate(mixed)
-        begins = np.zeros(len(stream), dtype=bool)
-        begins[np.cumsum([0, *map(len, mixed[:-1])])] = True
-        width = min(lanes, len(stream))
-        steps = len(stream) // width
-        stream, begins = (x[: steps * width].reshape(width, steps).T for x in (stream, begins))
-        state = np.zeros((width, size), dtype=np.float32)
-        for at in range(0, steps, span):
-            state, grads = _backpropagate(net, stream[at : at + span], begins[at : at + span], state)
-            for name in names:
-                grad = np.clip(grads[name], -5, 5)
-                seen[name] += grad * grad
-                getattr(net, name)[...] -= np.float32(rate) * grad / np.sqrt(seen[name])
+        learn(net, seen, [texts[i] for i in rng.permutation(len(texts))], lanes)
+    return net, seen
+
+
+def learn(net: Network, seen: dict[str, np.ndarray], texts: list[np.ndarray], lanes: int = 64, span: int = 16, rate: float = 0.05) -> None:
+    """One pass of truncated backpropagation over ``texts`` (token numbers, each
+    text ending in its end token) laid in ``lanes``; gradients go back ``span``
+    steps, the state goes on.  ``seen`` holds the sums of squared gradients."""
+    stream = np.concatenate(texts)
+    begins = np.zeros(len(stream), dtype=bool)
+    begins[np.cumsum([0, *map(len, texts[:-1])])] = True
+    width = min(lanes, len(stream))
+    steps = len(stream) // width
+    stream, begins = (x[: steps * width].reshape(width, steps).T for x in (stream, begins))
+    state = np.zeros((width, net.gates.shape[0]), dtype=np.float32)
+    for at in range(0, steps, span):
+        state, grads = _backpropagate(net, stream[at : at + span], begins[at : at + span], state)
+        for name in LEARNED:
+            grad = np.clip(grads[name], -5, 5)
+            seen[name] += grad * grad
+            getattr(net, name)[...] -= np.float32(rate) * grad / np.sqrt(seen[name])
+
+
+def _weighted_mean(copies: pd.DataFrame) -> pd.DataFrame:
+    """One row for the rows of a slot: their mean weights, by tokens."""
+    tokens = copies["tokens"].sum()
+    total = sum(np.frombuffer(w, dtype=np.float32) * (n / tokens) for w, n in zip(copies["weights"], copies["tokens"]))
+    return pd.DataFrame({"slot": copies["slot"].iloc[:1], "copy": copies["copy"].iloc[:1], "tokens": tokens, "weights": [total.astype(np.float32).tobytes()]})
+
+
+def learn_from_all(documents: DataFrame, text: str, head: dict[bytes, int], net: Network, seen: dict[str, np.ndarray]) -> Network:
+    """``net`` after a pass over all ``documents``: every task trains a copy on its
+    texts, and the copies are averaged.  Their weights travel in slots, so that
+    averaging is spread over tasks, in two steps."""
+    shared = documents.sparkSession.sparkContext.broadcast((head, net, seen))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, net, seen = shared.value
+        net, seen = copy.deepcopy(net), copy.deepcopy(seen)  # the worker keeps the broadcast for later tasks
+        own, tokens = len(net.inputs) - 1, 0
+        for batch in small_batches(batches, 0, 8 << 20):
+            texts = [np.minimum(_numbers(head, words(t.as_py()), len(head)), own) for t in batch.column(0)]
+            learn(net, seen, texts, lanes=512)
+            tokens += sum(map(len, texts))
+        if tokens:
+            parts = np.array_split(np.concatenate([getattr(net, name).ravel() for name in LEARNED]), SLOTS)
+            number = TaskContext.get().partitionId()
+            columns = [pa.array(range(SLOTS), pa.int32()), pa.array([number] * SLOTS, pa.int32()), pa.array([float(tokens)] * SLOTS), pa.array([p.tobytes() for p in parts])]
+            yield pa.RecordBatch.from_arrays(columns, names=["slot", "copy", "tokens", "weights"])
+
+    schema = "slot int, copy int, tokens double, weights binary"
+    copies = documents.where(F.col(text).isNotNull()).select(text).mapInArrow(run, schema)
+    means = copies.groupBy("slot", F.col("copy") % SLOTS).applyInPandas(_weighted_mean, schema).groupBy("slot").applyInPandas(_weighted_mean, schema)
+    found = sorted((r["slot"], r["weights"]) for r in means.collect())  # the size of one network
+    if not found:
+        return net
+    flat, at, net = np.concatenate([np.frombuffer(w, dtype=np.float32) for _, w in found]), 0, copy.deepcopy(net)
+    for name in LEARNED:
+        weights = getattr(net, name)
+        weights[...] = flat[at : at + weights.size].reshape(weights.shape)
+        at += weights.size
     return net
 
 
@@ -177,6 +226,7 @@ def _backpropagate(net: Network, tokens: np.ndarray, begins: np.ndarray, state:
         parts.append(gates)
     flat, targets = np.concatenate(states), tokens.ravel()
     grads = {name: np.zeros_like(getattr(net, name)) for name in ("inputs", "word_out", "word_bias")}
+    fed = np.empty((*tokens.shape, net.inputs.shape[1]), dtype=net.inputs.dtype)
 
     classes, spans = net.by_class(targets)
     wrong = _softmax_error(flat @ net.class_out + net.class_bias, classes)
@@ -196,10 +246,13 @@ def _backpropagate(net: Network, tokens: np.ndarray, begins: np.ndarray, state:
         to_new = later * (1 - update) * (1 - new * new)
         to_update = later * (before - new) * update * (1 - update)
         to_reset = to_new * back * reset * (1 - reset)
-        np.add.at(grads["inputs"], tokens[t], np.concatenate([to_update, to_reset, to_new], axis=1))
+        fed[t] = np.concatenate([to_update, to_reset, to_new], axis=1)
         to_gates = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
         grads["gates"] += before.T @ to_gates
         later = (later * update + to_gates @ net.gates.T + pulls[t]) * ~begins[t][:, None]
+    order = np.argsort(targets, kind="stable")
+    first = np.flatnonzero(np.diff(targets[order], prepend=-1))
+    grads["inputs"][targets[order[first]]] = np.add.reduceat(fed.reshape(len(targets), -1)[order], first, axis=0)
     return state, grads
 
 
@@ -249,8 +302,8 @@ class LanguageModel:
 
 
 def train(documents: DataFrame, text: str = "text", max_chars: int = 3_000_000, **network: int) -> LanguageModel:
-    """Count all of ``documents`` and train the network on a sample of about
-    ``max_chars`` characters."""
+    """Count the words of all ``documents`` and train the network on all of them.
+    It starts from a sample of about ``max_chars`` characters."""
     all_counts = cut_lineage(count_words(documents, text))
     tokens, distinct = (int(x or 0) for x in all_counts.agg(F.sum("n"), F.count(F.lit(1))).first())
     frequent = all_counts.where(F.col("n") >= tokens / (1 << HEAD_BITS)).toArrow().to_pydict()
@@ -261,7 +314,7 @@ def train(documents: DataFrame, text: str = "text", max_chars: int = 3_000_000,
     rare_tokens = tokens - int(head_counts[:own].sum())
     sample = bounded_sample(documents.where(F.col(text).isNotNull()), text, max_chars).select(text).toArrow()
     texts = [np.minimum(_numbers(head, words(t), len(head)), own) for t in sample.column(0).to_pylist()]
-    net = train_network(texts, np.append(head_counts[:own], rare_tokens), **network)
+    net = learn_from_all(documents, text, head, *train_network(texts, np.append(head_counts[:own], rare_tokens), **network))
     counts = all_counts.select(F.xxhash64("token").alias("word"), "n")
     return LanguageModel(counts, tokens, distinct, head, head_counts, net, rare_tokens + distinct - own + 1)
 
