@@ -74,9 +74,9 @@ def test_benchmark_leaks(spark):
     half = " ".join(items[2].split()[:20])
     texts = [text_of(rng, 3000) + " " + items[0].upper() + "! " + text_of(rng, 10), items[1].replace(" ", ", "), half, items[3], None, "", text_of(rng, 50)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(1, texts[1])], "doc_id long, text string")
-    bench = spark.createDataFrame(list(enumerate(items)) + [(0, items[0]), (9, None)], "item_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)) + [(0, items[0]), (8, items[1]), (9, None)], "item_id long, text string")
     found = contamination.find_leaks(docs, bench)
-    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(0, 0, 1.0), (1, 1, 1.0)}
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (1, 8, 1.0)}
     assert sorted(r.doc_id for r in contamination.remove_leaks(docs, bench).collect()) == [2, 3, 4, 5, 6]
     assert contamination.find_leaks(docs, bench.where("false")).count() == 0
 
@@ -118,6 +118,19 @@ def test_keys_in_escaped_indented_and_longer_text():
     assert [x for x in secret_scan.find(text) if x[0] == "der"] == [("der", 6, 6 + 2 * len(key))]
 
 
+def test_ends_of_ssh_keys_and_token_headers_with_white_space():
+    # Keys and tokens made up for this test; none opens anything.
+    field = lambda body: len(body).to_bytes(4) + body
+    public = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"\7" * 51)
+    digits = base64.b64encode(public + field(b"\5" * 90)).decode()
+    for after in ("\nNextWord stays", "\n-----END-----", ""):
+        assert secret_scan.find(digits + after) == [("ssh", 0, len(digits))]
+    assert secret_scan.find(base64.b64encode(public).decode() + "\n" + "Word" * 5) == []
+    for header in ('{ "alg":"HS256"}', '{\n"alg":"HS256"}', '{\t"alg":"HS256"}'):
+        token = base64.urlsafe_b64encode(header.encode()).decode().rstrip("=") + ".eyJhIjoxfQ.c2ln"
+        assert secret_scan.find(f"a {token} b") == [("jwt", 2, 2 + len(token))]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["x" * 2500, "x" * 2500, None, "a\r\n\r\nWARC/1.1\r\nb\n" * 300, "", "\n", "é\n" * 3000, "small", "small", "ends in WARC/1.1"]
     pages = spark.createDataFrame([(i, "http://a/é b\n", h) for i, h in enumerate(html)] + [(None, None, "y")], "page_id long, url string, html string")
@@ -173,10 +186,41 @@ def test_vector_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_vector_search_skips_far_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    middles = rng.normal(size=(40, 16))
+    vectors = np.floor(1024 * (middles / np.linalg.norm(middles, axis=1)[:, None])[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 16)) * 10)
+    data, queries = cover_tree.build(np.arange(4000), vectors), cover_tree.build(np.arange(0, 4000, 20), vectors[::20], cover_tree.QUERY_LEAF)
+    scored, scores = [], cover_tree._scores
+    monkeypatch.setattr(cover_tree, "_scores", lambda a, b, fits: scored.append(len(a) * len(b)) or scores(a, b, fits))
+    query, vec, score = cover_tree.search(queries, data, 10)
+    assert sum(scored) < 0.2 * 200 * 4000
+    pairs = set(zip(query.tolist(), vec.tolist()))
+    assert len(pairs) == len(query)
+    for q in range(0, 4000, 20):
+        every = np.delete(vectors @ vectors[q], q)
+        assert sorted(score[query == q])[-10:] == sorted(every)[-10:]
+
+    monkeypatch.undo()
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = cover_tree.top_k(df, F.col("vec_id") % 20 == 0, scale=1, data_block=200, query_block=30).collect()
+    assert len(got) == 2000
+    for row in got:
+        best = [i for i in np.lexsort((np.arange(4000), -(vectors @ vectors[row.query_id]))) if i != row.query_id]
+        assert row.vec_id == best[row["rank"] - 1]
+
+
+def test_vector_search_without_rows(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert cover_tree.top_k(none, F.col("vec_id") % 2 == 0).count() == 0
+    alone = spark.createDataFrame([(0, [1.0]), (1, []), (1, [])], none.schema)
+    assert [tuple(r) for r in cover_tree.top_k(alone, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0)]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf_dir):
     import corpus_pipeline
 
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 120").withColumn("score", F.lit(1))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 120").withColumns({c: F.lit(1) for c in ("score", "_score", "lang_pred", "_class", "item")})
     left = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, left, sf_dir)

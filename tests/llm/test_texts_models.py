@@ -121,3 +121,15 @@ def test_bpe_equals_the_library(spark, name):
     for row in bpe.decode(bpe.encode(df, definition, "id"), definition).collect():
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_bpe_memory_stays_bounded_in_large_scripts(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBER_JOINS", 500)
+    monkeypatch.setattr(bpe, "REMEMBER_CHARS", 2000)
+    definition = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library, encoder, rng = Tokenizer.from_str(definition), bpe.ReusingEncoder(definition), random.Random(9)
+    for _ in range(40):
+        text = " ".join("".join(chr(rng.randint(0xAC00, 0xD7A3)) for _ in range(3)) for _ in range(100))
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.join_kinds) < 700
+        assert sum(map(len, [*encoder.runs, *encoder.older_runs])) < 6000

@@ -15,7 +15,8 @@ whole text, but calls the library only for text it has not met yet:
    apart, the join is repaired: the runs are merged and encoded as one, and
    the wider run's joins are tested in their turn.
 
-What a task remembers is bounded (``REMEMBER_RUNS``, ``REMEMBER_CHARS``), and
+What a task remembers is bounded (``REMEMBER_RUNS``, ``REMEMBER_CHARS``,
+``REMEMBER_JOINS``), and
 long texts are worked through in groups of runs, so memory does not grow with
 the data.  Null counts as empty and gives no ids.
 """
@@ -38,6 +39,7 @@ from tidewater.llm.texts import SPACE, fold_table, small_batches
 CHUNK_BITS = 7  # a cut at one word start in 2**7, so chunks of some 800 characters
 REMEMBER_RUNS = 300_000
 REMEMBER_CHARS = 8_000_000
+REMEMBER_JOINS = 100_000
 GROUP_CHARS = 1 << 18
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 4096, dtype=np.uint32)
 
@@ -61,8 +63,12 @@ class ReusingEncoder:
         self.tokenizer.no_padding()
         self.runs: dict[str, bytes] = {}
         self.older_runs: dict[str, bytes] = {}
+        self.run_chars = 0
         self.chunks: dict[str, bytes] = {}
         self.chunk_chars = 0
+        self._forget_joins()
+
+    def _forget_joins(self) -> None:
         self.join_kinds = np.zeros(1, dtype=np.uint64)
         self.join_safe = np.zeros(1, dtype=bool)
 
@@ -77,6 +83,8 @@ class ReusingEncoder:
         """Positions where the text may be cut: starts of texts (the mask
         ``first``), and starts of white space whose kind of join the tokenizer
         was seen to part at."""
+        if len(self.join_kinds) > REMEMBER_JOINS:  # scripts with many characters have many kinds
+            self._forget_joins()
         space = fold_table("all")[cp] == SPACE
         before = np.zeros(len(cp), dtype=bool)
         before[1:] = space[:-1]
@@ -129,8 +137,9 @@ class ReusingEncoder:
         fresh.update(zip(unknown, self._library(unknown)))
         for n in missing:
             found[n] = fresh[runs[n]]
-        if len(self.runs) + len(fresh) > REMEMBER_RUNS:
-            self.older_runs, self.runs = self.runs, {}
+        if len(self.runs) + len(fresh) > REMEMBER_RUNS or self.run_chars > REMEMBER_CHARS:
+            self.older_runs, self.runs, self.run_chars = self.runs, {}, 0
+        self.run_chars += sum(map(len, fresh))
         self.runs.update(fresh)
         return found
 

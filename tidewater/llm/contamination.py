@@ -57,17 +57,17 @@ def shingles(texts: DataFrame, text: str, *keep: str) -> DataFrame:
     )
 
 
-def item_shingles(benchmark: DataFrame, item_id: str, text: str, threshold: float) -> DataFrame:
-    """Distinct shingles of each distinct item text: ``item_id`` (the smallest
-    id with that text), ``hash``, ``shingle``, ``n`` (the item's number of
-    shingles) and ``signed`` (whether it is in the item's signature)."""
-    items = benchmark.groupBy(F.col(text).alias("_text")).agg(F.min(item_id).alias("item_id")).withColumn("item", F.xxhash64("_text"))
-    found = shingles(items, "_text", "item", "item_id").distinct()
+def item_shingles(benchmark: DataFrame, text: str, threshold: float) -> DataFrame:
+    """Distinct shingles of each distinct item text: ``item`` (hash of the
+    text), ``hash``, ``shingle``, ``n`` (the item's number of shingles) and
+    ``signed`` (whether it is in the item's signature)."""
+    items = benchmark.select(F.col(text).alias("_text")).distinct().withColumn("item", F.xxhash64("_text"))
+    found = shingles(items, "_text", "item").distinct()
     own = Window.partitionBy("item")
     ranked = found.withColumns({"n": F.count(F.lit(1)).over(own), "_rank": F.row_number().over(own.orderBy("hash"))})
     largest = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1
     signed = F.col("_rank") <= F.floor((1 - threshold) * largest + 1e-9) + 1
-    return ranked.select("item", "item_id", "hash", "shingle", "n", signed.alias("signed"))
+    return ranked.select("item", "hash", "shingle", "n", signed.alias("signed"))
 
 
 def find_leaks(
@@ -80,8 +80,9 @@ def find_leaks(
     threshold: float = 0.8,
 ) -> DataFrame:
     """``key``, ``text_hash``, ``text_bytes``, ``item_id`` and ``containment``
-    for every document and the items that it contains."""
-    items = cut_lineage(item_shingles(benchmark, item_id, item_text, threshold))
+    for every document and the items that it contains.  Items with equal texts
+    are searched once and reported under each of their ids."""
+    items = cut_lineage(item_shingles(benchmark, item_text, threshold))
     docs = documents.select(
         F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("text_bytes")
     )
@@ -97,12 +98,13 @@ def find_leaks(
     shared = (
         shingles(suspects, "_text", *same_text)
         .join(_small(items), ["hash", "shingle"])
-        .groupBy(*same_text, "item", "item_id", "n")
+        .groupBy(*same_text, "item", "n")
         .agg(F.count_distinct("hash").alias("held"))
         .where(F.col("held") >= threshold * F.col("n") - 1e-9)
     )
     verified = shared.join(pairs, [*same_text, "item"], "left_semi")
-    return candidates.join(verified, [*same_text, "item"]).select(
+    ids = benchmark.select(F.xxhash64(item_text).alias("item"), F.col(item_id).alias("item_id")).distinct()
+    return candidates.join(verified, [*same_text, "item"]).join(_small(ids), "item").select(
         F.col("_key").alias(key), *same_text, "item_id", (F.col("held") / F.col("n")).alias("containment")
     )
 

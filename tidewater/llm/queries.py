@@ -53,10 +53,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pages written to WARC archives and read back."""
+    """All pages written to WARC archives and read back as chunks.  A record's
+    last chunk has the size and digest of its whole payload."""
     path = run_dir(spark, "warc")
     warc.write(read_table(spark, data_dir, "pages"), path)
-    records = warc.read(spark, path, payloads=False).where("is_last")
+    records = warc.read(spark, path).where("is_last")
     return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -39,7 +39,7 @@ REDACTED = "[SECRET]"
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+_TOKEN = re.compile(r"(?:eyJ|(?<![A-Za-z0-9_-])e[wy])[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 _BREAK = r"(?:(?:[\r\n]|\\+[rn])[\x20\t]*)"
 _BREAKS = re.compile(_BREAK + "+")
 _LINE_64 = re.compile(r"[A-Za-z0-9+/]+")
@@ -101,23 +101,23 @@ def private_key_length(data: bytes) -> int:
     return 0
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether ``data`` is an OpenSSH private key: cipher, key derivation and
-    its options, the number of keys, then the first public key, all within."""
+def ssh_key_length(data: bytes) -> int:
+    """Bytes of the OpenSSH private key that ``data`` begins with, or 0: cipher,
+    key derivation and its options, the number of keys, the public keys, then
+    the private part, all within."""
     if not data.startswith(_SSH_MAGIC):
-        return False
-    at = len(_SSH_MAGIC)
-    for field in range(5):
-        if at + 4 > len(data):
-            return False
-        size = int.from_bytes(data[at : at + 4])
-        at += 4
-        if field == 3:
-            if not 1 <= size <= 64:
-                return False
-        else:
-            at += size
-    return at <= len(data)
+        return 0
+
+    def skip(at: int, fields: int) -> int:
+        for _ in range(fields):
+            at += 4 + int.from_bytes(data[at : at + 4])
+        return at
+
+    at = skip(len(_SSH_MAGIC), 3)
+    keys = int.from_bytes(data[at : at + 4])
+    at = skip(at + 4, keys) if 1 <= keys <= 64 else len(data)
+    end = skip(at, 1)
+    return end if at + 4 < end <= len(data) else 0
 
 
 def is_token_header(text: str) -> bool:
@@ -174,7 +174,9 @@ def find(text: str | None) -> list[tuple[str, int, int]]:
         if size := private_key_length(bytes.fromhex(run[: len(run) // 2 * 2])):
             end = m.start() + 2 * size
             found.append(("der", m.start(), end))
-    found += [("ssh", *m.span()) for m in _SSH_64.finditer(text) if is_ssh_key(_unpad(_BREAKS.sub("", m[0])))]
+    for m in _SSH_64.finditer(text):
+        if size := ssh_key_length(_unpad(_BREAKS.sub("", m[0]))):
+            found.append(("ssh", m.start(), _digits(text, m.start(), -(-size * 4 // 3))[1]))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
     return found
 
