@@ -24,10 +24,10 @@ from tidewater.workspace import run_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or a likely language; fill in missing
     languages."""
-    model = language_id.train(docs)
-    found = language_id.predict(docs.withColumnRenamed("score", "_score"), model, [c if c != "score" else "_score" for c in docs.columns])
+    kept = {name: name if name == "text" else f"kept_{name}" for name in docs.columns}
+    found = language_id.predict(docs.toDF(*kept.values()), language_id.train(docs), list(kept.values()))
     likely = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5))
-    return likely.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score").withColumnRenamed("_score", "score").select(docs.columns)
+    return likely.withColumn("kept_lang", F.coalesce("kept_lang", "lang_pred")).select(*[F.col(new).alias(name) for name, new in kept.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
