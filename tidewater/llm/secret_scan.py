@@ -39,7 +39,7 @@ REDACTED = "[SECRET]"
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_TOKEN = re.compile(r"(?:eyJ|(?<![A-Za-z0-9_-])e[wy])[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+_TOKEN = re.compile(r"e(?:yJ|(?<![A-Za-z0-9_-]e)[wy])[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 _BREAK = r"(?:(?:[\r\n]|\\+[rn])[\x20\t]*)"
 _BREAKS = re.compile(_BREAK + "+")
 _LINE_64 = re.compile(r"[A-Za-z0-9+/]+")
