@@ -81,6 +81,14 @@ def test_nearest_entries_equal_all_pairs(spark):
     assert set(map(tuple, found.collect())) == want
 
 
+def test_search_keys_are_not_broadcast(spark, capsys):
+    words, entries = (spark.sql(f"SELECT * FROM VALUES {rows}") for rows in ("('mitto') AS t(word)", "('mito', 3L) AS t(entry, weight)"))
+    found = nearest_entries(words, entries)
+    found.explain()
+    assert "SortMergeJoin [key" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("mitto", "mito", 1)]
+
+
 def test_only_wanted_days_are_read(spark, tmp_path):
     visits = spark.range(1000).select(F.col("id").alias("user_id"), F.lit(1.0).alias("amount"), F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 50).cast("int")).alias("visit_date"))
     visits.write.partitionBy("visit_date").parquet(f"{tmp_path}/visits")

@@ -5,6 +5,9 @@ of them when up to ``max_edits`` characters are left out: two words that close h
 such a remainder in common.  Long entries would have too many remainders.  They are
 cut into ``max_edits + 1`` pieces, one of which must occur unchanged in the word, at
 most ``max_edits`` places away.  Either way no near entry is missed.
+
+A word has dozens of keys, so the keys are far larger than the lists they come from.
+They are made in many tasks and meet in a shuffle join; neither side is broadcast.
 """
 
 from __future__ import annotations
@@ -63,8 +66,9 @@ def nearest_entries(words: DataFrame, vocabulary: DataFrame, max_edits: int = 2)
     ``vocabulary`` (``entry``, ``weight``) as ``suggestion`` and its edit
     ``distance``; both null if none is within ``max_edits``.  Ties go to the greater
     weight, then to the first in code point order."""
-    index = vocabulary.select("entry", "weight", F.explode(_entry_keys(F.col("entry"), max_edits)).alias("key"))
-    probes = words.select("word", F.explode(_word_keys(F.col("word"), max_edits)).alias("key"))
-    near = probes.join(index, "key").withColumn("distance", F.levenshtein("word", "entry", max_edits)).where("distance >= 0")
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = vocabulary.repartition(tasks, "entry").select("entry", "weight", F.explode(_entry_keys(F.col("entry"), max_edits)).alias("key"))
+    probes = words.repartition(tasks, "word").select("word", F.explode(_word_keys(F.col("word"), max_edits)).alias("key"))
+    near = probes.join(index.hint("merge"), "key").withColumn("distance", F.levenshtein("word", "entry", max_edits)).where("distance >= 0")
     best = near.groupBy("word").agg(F.min(F.struct("distance", -F.col("weight"), "entry")).alias("best"))
     return words.join(best, "word", "left").select("word", F.col("best.entry").alias("suggestion"), F.col("best.distance").alias("distance"))
