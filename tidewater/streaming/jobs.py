@@ -123,7 +123,8 @@ def orders_ingest_stream(spark: SparkSession, source_dir: str, output_dir: str,
 
 
 SESSION_OUTPUT = "user_id LONG, kind STRING, start_us LONG, end_us LONG, views LONG"
-SESSION_STATE = "starts ARRAY<LONG>, ends ARRAY<LONG>, views ARRAY<LONG>"
+SESSION_STATE = "users ARRAY<LONG>, starts ARRAY<LONG>, ends ARRAY<LONG>, views ARRAY<LONG>"
+USER_GROUPS = 1024  # a call of the state function costs far more than a user's few views
 
 
 def merge_sessions(sessions: list[tuple[int, int, int]], gap_seconds: int) -> list[tuple[int, int, int]]:
@@ -145,41 +146,47 @@ def merge_sessions(sessions: list[tuple[int, int, int]], gap_seconds: int) -> li
 
 
 def _session_updater(gap_seconds: int):
-    """State function of ``user_sessions_stream`` for one user.
+    """State function of ``user_sessions_stream`` for one group of users.
 
-    State: the user's open sessions.  New views are merged in; a session is
+    State: the open sessions of these users.  New views are merged in; a session is
     closed once no view at or after the watermark can reach it (its end is
-    more than the gap before the watermark, in whole seconds).  Emits the
-    closed sessions (kind 'closed', once), the open ones (kind 'open', a
-    snapshot that replaces the user's previous one) and one 'mark' row so the
-    snapshot is replaced even when nothing is left open.  An event-time
-    timeout closes the sessions of a user who sends no more views."""
+    more than the gap before the watermark, in whole seconds).  For each user with new
+    views or closed sessions it emits the closed ones (kind 'closed', once), the open
+    ones (kind 'open', a snapshot that replaces the user's previous one) and one 'mark'
+    row so the snapshot is replaced even when nothing is left open.  An event-time
+    timeout closes the sessions of users who send no more views."""
 
     def update(key, batches, state):
         import pandas as pd
 
-        (user,) = key
-        sessions = []
+        sessions: dict[int | None, list[tuple[int, int, int]]] = {}
         if state.exists:
-            starts, ends, views = state.get
-            sessions = list(zip(starts, ends, views))
+            for user, *session in zip(*state.get):
+                sessions.setdefault(user, []).append(tuple(session))
+        changed = set()
         for batch in batches:
-            sessions.extend((int(t), int(t), 1) for t in batch["ts_us"])
-        merged = merge_sessions(sessions, gap_seconds)
+            users = [None] * len(batch) if key[0] is None else batch["user_id"].tolist()
+            for user, t in zip(users, batch["ts_us"].tolist()):
+                sessions.setdefault(user, []).append((t, t, 1))
+            changed.update(users)
         horizon = state.getCurrentWatermarkMs() // 1000
-        closed = [m for m in merged if m[1] // 1_000_000 + gap_seconds < horizon]
-        still_open = [m for m in merged if m[1] // 1_000_000 + gap_seconds >= horizon]
+        rows, still_open = [], []
+        for user, found in sessions.items():
+            merged = merge_sessions(found, gap_seconds) if user in changed else found
+            closed = [m for m in merged if m[1] // 1_000_000 + gap_seconds < horizon]
+            kept = [m for m in merged if m[1] // 1_000_000 + gap_seconds >= horizon]
+            still_open += [(user, *m) for m in kept]
+            if closed or user in changed:
+                rows += [(user, "closed", *m) for m in closed] + [(user, "open", *m) for m in kept]
+                rows.append((user, "mark", None, None, None))
         if still_open:
-            state.update(([m[0] for m in still_open], [m[1] for m in still_open], [m[2] for m in still_open]))
-            last_end = max(m[1] for m in still_open) // 1_000_000
-            state.setTimeoutTimestamp((last_end + gap_seconds + 1) * 1000)
+            state.update(tuple(list(column) for column in zip(*still_open)))
+            first_end = min(s[2] for s in still_open) // 1_000_000
+            state.setTimeoutTimestamp((first_end + gap_seconds + 1) * 1000)
         else:
             state.remove()
-        rows = [(user, "closed", *m) for m in closed] + [(user, "open", *m) for m in still_open]
-        rows.append((user, "mark", None, None, None))
-        yield pd.DataFrame(rows, columns=["user_id", "kind", "start_us", "end_us", "views"]).astype(
-            {"start_us": "Int64", "end_us": "Int64", "views": "Int64"}
-        )
+        numbers = dict.fromkeys(["user_id", "start_us", "end_us", "views"], "Int64")
+        yield pd.DataFrame(rows, columns=["user_id", "kind", "start_us", "end_us", "views"]).astype({"kind": "object", **numbers})
 
     return update
 
@@ -196,8 +203,8 @@ def user_sessions_stream(
     view); late views join or merge the sessions they belong to.
 
     Repeated deliveries are dropped by visit id within the watermark; the
-    remaining views go to a per-user state function
-    (``applyInPandasWithState``) whose state is the user's open sessions
+    remaining views go to a state function (``applyInPandasWithState``), called
+    for a group of users at a time, whose state is their open sessions
     only, so state grows with active sessions, not with history.  Each
     micro-batch's output is written to its own folder (idempotent on
     re-run); the result is every closed session plus each user's latest
@@ -206,7 +213,9 @@ def user_sessions_stream(
 
     visits = _stream(spark, source_dir, files_per_trigger)
     clean = visits.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["visit_id"])
-    sessions = clean.select("user_id", "ts", F.unix_micros("ts").alias("ts_us")).groupBy("user_id").applyInPandasWithState(
+    group = F.when(F.col("user_id").isNotNull(), F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)))
+    views = clean.select(group.alias("user_group"), "user_id", "ts", F.unix_micros("ts").alias("ts_us"))
+    sessions = views.groupBy("user_group").applyInPandasWithState(
         _session_updater(gap_minutes * 60),
         SESSION_OUTPUT,
         SESSION_STATE,
