@@ -6,7 +6,7 @@ import math
 import random
 from itertools import combinations
 
-from tidewater.operators.similarity import cosine_pairs, cosine_pairs_with, latest_ratings
+from tidewater.operators.similarity import common_raters, cosine_pairs, cosine_pairs_with, latest_ratings
 
 
 def _ratings():
@@ -88,3 +88,13 @@ def test_pairs_with_target(spark):
     assert {r.similar_movie_id: (round(r.score, 9), r.num_pairs) for r in got} == {
         k: (round(v[0], 9), v[1]) for k, v in want.items()
     }
+
+
+def test_common_raters_equal_brute_force(spark):
+    rows = _ratings() + [(u, m, 4, 100) for u in (20, 21, 22) for m in range(u - 10, 41)]
+    effective = latest_ratings(_frame(spark, rows)).cache()
+    for least in (1, 2, 4, 6):
+        want = {k: n for k, (_, n) in _brute(rows).items() if n >= least}
+        found = common_raters(effective, least).collect()
+        assert want and len(found) == len(want)
+        assert {(r.movie1, r.movie2): r.num_pairs for r in found} == want

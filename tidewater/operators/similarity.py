@@ -15,9 +15,12 @@ No user, item or pair is dropped or capped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import skew_safe_join
+from tidewater.workspace import stored
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One effective rating per (user_id, movie_id): NULL ratings ignored,
@@ -89,6 +92,44 @@ def cosine_pairs(effective: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     return _sums_to_scores(pairs)
 
 
+def common_raters(effective: DataFrame, min_pairs: int) -> DataFrame:
+    """(movie1, movie2, num_pairs) for every pair with at least ``min_pairs`` co-raters.
+
+    The users with the most ratings make nearly all pairs, and few of these pairs have
+    other raters.  So each movie first sets its ``min_pairs - 1`` most active raters
+    aside: movies with enough co-raters still meet in one of the others.  Users set
+    aside are then counted for the pairs that met and can still reach ``min_pairs``."""
+    if min_pairs < 2:
+        return cosine_pairs(effective).select("movie1", "movie2", "num_pairs")
+    activity = effective.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = stored(effective.join(activity, "user_id").select("user_id", "movie_id", "rating", F.struct("n", "user_id").alias("rater")), "raters")
+    most_active = Window.partitionBy("movie_id").orderBy(F.desc("rater"))
+    last = ranked.select("movie_id", "rater").withColumn("_rank", F.row_number().over(most_active)).where(F.col("_rank") < min_pairs)
+    aside = stored(last.groupBy("movie_id").agg(F.sort_array(F.collect_list("rater")).alias("aside")), "raters_aside")
+
+    def with_aside(rows: DataFrame, movie: str, name: str) -> DataFrame:
+        return skew_safe_join(rows, aside.toDF(movie, name), movie, broadcast_rows=300_000)
+
+    others = with_aside(ranked, "movie_id", "aside").where(F.col("rater") < F.col("aside")[0]).select("user_id", "movie_id", "rating")
+    met = stored(cosine_pairs(stored(others, "raters_left")).select("movie1", "movie2", "num_pairs"), "pairs_met")
+    both = with_aside(with_aside(met, "movie1", "aside1"), "movie2", "aside2")
+    # Up to the lower of the two limits all co-raters are counted; above it they are
+    # among those set aside by the movie with that limit.
+    first = F.col("aside1")[0] <= F.col("aside2")[0]
+    lower, upper = (F.when(first, F.col(a)).otherwise(F.col(b)) for a, b in (("aside1", "aside2"), ("aside2", "aside1")))
+    open_pairs = both.select(
+        "movie1",
+        "movie2",
+        F.when(first, F.col("movie2")).otherwise(F.col("movie1")).alias("movie_id"),
+        (F.col("num_pairs") + F.size(F.array_intersect("aside1", "aside2"))).alias("known"),
+        F.filter(lower, lambda rater: rater < upper[0]).alias("unknown"),
+    ).where(F.col("known") + F.size("unknown") >= min_pairs)
+    asked = open_pairs.select("movie1", "movie2", "movie_id", "known", F.explode_outer("unknown").alias("rater"))
+    rated = ranked.select("movie_id", "rater", F.lit(1).alias("_found"))
+    counts = asked.join(rated, ["movie_id", "rater"], "left").groupBy("movie1", "movie2").agg((F.max("known") + F.count("_found")).alias("num_pairs"))
+    return counts.where(F.col("num_pairs") >= min_pairs)
+
+
 def cosine_pairs_with(effective: DataFrame, target: int) -> DataFrame:
     """Pairs containing ``target`` only: the ratings are first cut to the
     users who rated the target, and one side of the self-join to the target

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.numbering import number_rows
-from tidewater.operators.similarity import cosine_pairs
+from tidewater.operators.similarity import common_raters
 from tidewater.plans.retail import curated
 from tidewater.plans.warehouse import sales_warehouse_load
 from tidewater.workspace import stored
@@ -43,12 +43,12 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_customers:
     with confidence and lift.
 
     Products with fewer buyers are left out before pairs are made.  Customers with
-    very many products are spread over many tasks (``operators.similarity``)."""
+    very many products make no pairs that nobody else has (``operators.similarity``)."""
     bought = stored(curated(spark, data_dir, "orders").select("customer_id", "product_id").distinct(), "baskets")
     everyone = bought.select("customer_id").distinct().count()
     buyers = stored(bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).where(F.col("buyers") >= min_customers), "baskets")
     baskets = bought.join(buyers, "product_id").select(F.col("customer_id").alias("user_id"), F.col("product_id").alias("movie_id"), F.lit(1).alias("rating"))
-    pairs = cosine_pairs(baskets).where(F.col("num_pairs") >= min_customers)
+    pairs = stored(common_raters(baskets, min_customers), "product_pairs")
     ways = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"), F.col("num_pairs").alias("customers")) for a, b in (("movie1", "movie2"), ("movie2", "movie1"))]
     both = pairs.select(F.inline(F.array(*ways))).join(buyers, "product_id").join(buyers.toDF("other_product_id", "other_buyers"), "other_product_id")
     return both.select(
