@@ -98,3 +98,15 @@ def test_common_raters_equal_brute_force(spark):
         found = common_raters(effective, least).collect()
         assert want and len(found) == len(want)
         assert {(r.movie1, r.movie2): r.num_pairs for r in found} == want
+
+
+def test_pairs_are_dealt_by_their_number(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators import similarity
+
+    rows = _ratings()
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 30)
+    pairs = cosine_pairs(latest_ratings(_frame(spark, rows))).cache()
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(_brute(rows)) and len(per_task) > 20 and max(per_task) < 90

@@ -11,6 +11,10 @@ block2).  Every pair of the user's movies meets in exactly one of the nb²
 keys, each key holding at most about block_rows² pairs, so the user's work
 is spread over nb² tasks.  Users below the limit keep one copy and one key.
 No user, item or pair is dropped or capped.
+
+Most pairs have few co-raters, so summing them up before the shuffle saves little
+and fills the memory of a task.  The pairs are dealt over as many tasks as their
+number, known from the users' counts, asks for.
 """
 
 from __future__ import annotations
@@ -54,6 +58,7 @@ def _sums_to_scores(pairs: DataFrame) -> DataFrame:
 
 
 DEFAULT_BLOCK_ROWS = 2000
+PAIRS_PER_TASK = 1_000_000
 
 
 def _blocks_per_user(effective: DataFrame, block_rows: int) -> DataFrame:
@@ -70,6 +75,13 @@ def _blocks_per_user(effective: DataFrame, block_rows: int) -> DataFrame:
     return with_nb.withColumn("_blk", F.pmod(F.xxhash64("movie_id"), F.col("_nb")).cast("int"))
 
 
+def _pair_tasks(effective: DataFrame) -> int:
+    """Tasks for all pairs of movies with a common user, repeats counted."""
+    counts = effective.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    pairs = counts.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    return int(pairs // PAIRS_PER_TASK) + 1
+
+
 def cosine_pairs(effective: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """(movie1, movie2, score, num_pairs) for every pair with a co-rater."""
     blocked = _blocks_per_user(effective, block_rows)
@@ -89,7 +101,7 @@ def cosine_pairs(effective: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         F.col("_blk").alias("_b2"),
     )
     pairs = left.join(right, ["user_id", "_b1", "_b2"]).where(F.col("movie1") < F.col("movie2"))
-    return _sums_to_scores(pairs)
+    return _sums_to_scores(pairs.select("movie1", "movie2", "r1", "r2").repartition(_pair_tasks(effective), "movie1", "movie2"))
 
 
 def common_raters(effective: DataFrame, min_pairs: int) -> DataFrame:
