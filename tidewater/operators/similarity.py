@@ -13,8 +13,8 @@ is spread over nb² tasks.  Users below the limit keep one copy and one key.
 No user, item or pair is dropped or capped.
 
 Most pairs have few co-raters, so summing them up before the shuffle saves little
-and fills the memory of a task.  The pairs are dealt over as many tasks as their
-number, known from the users' counts, asks for.
+and fills the memory of a task.  The pairs are made and summed up in as many
+tasks as their number, known from the users' counts, asks for.
 """
 
 from __future__ import annotations
@@ -100,8 +100,9 @@ def cosine_pairs(effective: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         every_block.alias("_b1"),
         F.col("_blk").alias("_b2"),
     )
-    pairs = left.join(right, ["user_id", "_b1", "_b2"]).where(F.col("movie1") < F.col("movie2"))
-    return _sums_to_scores(pairs.select("movie1", "movie2", "r1", "r2").repartition(_pair_tasks(effective), "movie1", "movie2"))
+    tasks, keys = _pair_tasks(effective), ["user_id", "_b1", "_b2"]
+    pairs = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys).where(F.col("movie1") < F.col("movie2"))
+    return _sums_to_scores(pairs.select("movie1", "movie2", "r1", "r2").repartition(tasks, "movie1", "movie2"))
 
 
 def common_raters(effective: DataFrame, min_pairs: int) -> DataFrame:
