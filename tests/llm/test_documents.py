@@ -170,6 +170,15 @@ def test_long_dialogues_stay_whole_and_huge_ones_keep_their_instructions(spark):
     assert later == next(r for r in whole if r.speaker == "a").text.split("<|im_end|>\n", 1)[1]
 
 
+def test_a_huge_dialogue_changes_no_other(spark):
+    small = spark.range(60).selectExpr("id div 6 conv_id", "id turn", "if(id % 6 = 0, 'system', if(id % 2 = 0, 'a', 'b')) role", "concat('turn ', id) text")
+    huge = spark.range(500).selectExpr("99L conv_id", "id turn", "'a' role", "concat('turn ', id) text")
+    alone = perspectives.rotate(small, part_bytes=2000)
+    beside = perspectives.rotate(small.union(huge), part_bytes=2000)
+    assert beside.where("conv_id = 99").count() > 1
+    assert sorted(map(str, alone.collect())) == sorted(map(str, beside.where("conv_id < 99").collect()))
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = np.round(rng.normal(size=(400, 6)), 1)
