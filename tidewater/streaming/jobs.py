@@ -14,14 +14,14 @@ are dropped by Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as T
 from tidewater.functions.times import utc_floor
 from tidewater.plans.logs import dated_errors
 from tidewater.plans.retail import order_rules
-from tidewater.streaming.sinks import BatchFolderSink, latest_per_key, read_batches
+from tidewater.streaming.sinks import BatchFolderSink, NewRowsSink, latest_per_key, read_batches
 
 VISIT_COLUMNS = ["visit_id", "user_id", "ts", "received_at", "page", "amount", "device"]
 
@@ -108,18 +108,22 @@ def error_counts_stream(spark: SparkSession, source_dir: str, output_dir: str, f
 def orders_ingest_stream(spark: SparkSession, source_dir: str, output_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Curate each arriving order file and append records not written before.
 
-    The record-level dedup state holds every distinct curated record (use a
-    RocksDB state store for large feeds); the file sink commits each batch
-    exactly once."""
-    raw = _stream(spark, source_dir, files_per_trigger)
+    A record repeated in a later file is found by comparing each micro-batch with the
+    records already in the table that have its order dates."""
     rules = order_rules()
     names = [n for n, _ in rules]
-    cleaned = raw.select(*[expr.alias(n) for n, expr in rules])
-    complete = cleaned.where(F.greatest(*[F.col(n).isNull().cast("int") for n in names]) == 0)
-    fresh = complete.dropDuplicates(names)
-    table = f"{output_dir}/table"
-    _run(fresh.writeStream.format("parquet").option("path", table).outputMode("append"), output_dir)
-    return spark.read.parquet(table).select(*names)
+
+    def curate(batch: DataFrame) -> DataFrame:
+        cleaned = batch.select(*[expr.alias(n) for n, expr in rules])
+        return cleaned.where(F.greatest(*[F.col(n).isNull().cast("int") for n in names]) == 0)
+
+    def near(batch: DataFrame) -> Column:
+        low, high = batch.agg(F.min("order_date"), F.max("order_date")).first()
+        return F.col("order_date").between(low, high)
+
+    sink = NewRowsSink(f"{output_dir}/table", names, near, curate)
+    _run(_stream(spark, source_dir, files_per_trigger).writeStream.foreachBatch(sink), output_dir)
+    return read_batches(spark, sink.path).select(*names)
 
 
 SESSION_OUTPUT = "user_id LONG, kind STRING, start_us LONG, end_us LONG, views LONG"
