@@ -38,3 +38,25 @@ def test_order_ingest_keeps_no_second_copy_of_its_records(spark, tmp_path):
     result = jobs.orders_ingest_stream(spark, landing, output)
     assert sorted(r["order_id"] for r in result.collect()) == ["1", "2"]
     assert not Path(output, "_checkpoint", "state").exists()
+
+
+def visits(spark, folder, *rows):
+    columns = "visit_id LONG, user_id LONG, ts STRING, received_at STRING, page STRING, amount DOUBLE, device STRING"
+    found = spark.createDataFrame([(i, 1, ts, ts, "/home", None, "phone") for i, ts in rows], columns)
+    times = {c: F.col(c).cast("timestamp") for c in ("ts", "received_at")}
+    found.withColumns(times).coalesce(1).write.mode("append").parquet(folder)
+
+
+def late_visits(spark, folder):
+    """Made up: visit 3 arrives weeks late, visit 1 twice."""
+    visits(spark, folder, (1, "2024-03-01 10:05:00"), (2, "2024-03-20 10:00:00"))
+    visits(spark, folder, (4, "2024-03-21 10:00:00"))
+    visits(spark, folder, (3, "2024-03-01 10:30:00"), (1, "2024-03-01 10:05:00"))
+
+
+def test_late_page_views_count(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    late_visits(spark, landing)
+    result = jobs.page_views_hourly_stream(spark, landing, str(tmp_path / "output"))
+    views = {(r["page"], r["hour"]): r["views"] for r in result.withColumn("hour", F.col("window_start").cast("string")).collect()}
+    assert views == {("/home", "2024-03-01 10:00:00"): 2, ("/home", "2024-03-20 10:00:00"): 1, ("/home", "2024-03-21 10:00:00"): 1}

@@ -7,9 +7,10 @@ present have been processed (``availableNow``).  Stopping and restarting a
 job continues from the checkpoint: no file is skipped and none is counted
 twice.  Each job returns its final table as read back from storage.
 
-Event-time state is bounded by a watermark whose delay is a parameter; it
-must exceed the lateness of the input, since rows later than the watermark
-are dropped by Spark.
+Event-time state of visits is bounded by a
+watermark whose delay is a parameter; the delay must exceed the lateness of the
+input, since rows later than the watermark are dropped by Spark.  Page views,
+hashtags, errors and orders drop no row for being late.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from tidewater.functions import text as T
 from tidewater.functions.times import utc_floor
 from tidewater.plans.logs import dated_errors
 from tidewater.plans.retail import order_rules
-from tidewater.streaming.sinks import BatchFolderSink, NewRowsSink, latest_per_key, read_batches
+from tidewater.streaming.sinks import BatchFolderSink, NewRowsSink, read_batches
 
 VISIT_COLUMNS = ["visit_id", "user_id", "ts", "received_at", "page", "amount", "device"]
 
@@ -36,6 +37,18 @@ def _run(writer, output_dir: str) -> None:
     query.awaitTermination()
 
 
+def _visits_once(path: str, lateness: str) -> NewRowsSink:
+    """Writes each visit once.  Copies of a visit are at most ``lateness`` apart in ``ts``."""
+
+    def near(batch: DataFrame) -> Column:
+        ts = F.unix_micros("ts")
+        low, high = (F.timestamp_micros(F.lit(t)) for t in batch.agg(F.min(ts), F.max(ts)).first())
+        reach = F.expr(f"INTERVAL {lateness}")
+        return F.col("ts").isNull() | F.col("ts").between(low - reach, high + reach)
+
+    return NewRowsSink(path, ["visit_id"], near)
+
+
 def dedup_visits_stream(
     spark: SparkSession, source_dir: str, output_dir: str, lateness: str = "3 days", files_per_trigger: int = 1
 ) -> DataFrame:
@@ -56,18 +69,22 @@ def page_views_hourly_stream(
 ) -> DataFrame:
     """Distinct visits per page and UTC hour of ``ts``.
 
-    Repeated deliveries are dropped first (state: one entry per visit id,
-    kept for ``lateness`` of event time); each remaining view then adds 1 to
-    its (page, hour) count in an update-mode aggregation, so the state per
-    hour is one number however busy the page.  A late view updates its
-    hour; hours older than the watermark leave the state."""
-    visits = _stream(spark, source_dir, files_per_trigger).withWatermark("ts", lateness)
-    once = visits.dropDuplicatesWithinWatermark(["visit_id"])
-    counts = once.groupBy("page", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("views"))
-    rows = counts.select("page", F.col("w.start").alias("window_start"), "views")
-    sink = BatchFolderSink(f"{output_dir}/batches")
-    _run(rows.writeStream.outputMode("update").foreachBatch(sink), output_dir)
-    return latest_per_key(spark, sink.path, ["page", "window_start"]).select("page", "window_start", "views")
+    Each micro-batch first writes the visits that no earlier one had (copies are at
+    most ``lateness`` apart in ``ts``), then counts these per page and hour.  The
+    result adds up the counts, so no visit is ever too late and reading it doesn't
+    touch the visits again."""
+    visits = _stream(spark, source_dir, files_per_trigger).select("visit_id", "page", "ts")
+    once = _visits_once(f"{output_dir}/visits", lateness)
+    counts = BatchFolderSink(f"{output_dir}/counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        once(batch, batch_id)
+        new = batch.sparkSession.read.schema(batch.schema).parquet(once.folder(batch_id)).where("ts is not null")
+        hours = new.groupBy("page", utc_floor("ts", 3600).alias("window_start"))
+        counts(hours.agg(F.count(F.lit(1)).alias("views")), batch_id)
+
+    _run(visits.writeStream.foreachBatch(count), output_dir)
+    return read_batches(spark, counts.path).groupBy("page", "window_start").agg(F.sum("views").alias("views"))
 
 
 def trending_hashtags_stream(spark: SparkSession, source_dir: str, output_dir: str, files_per_trigger: int = 1) -> DataFrame:

@@ -5,10 +5,6 @@
 is re-run after a failure rewrites the same folder, so nothing is counted
 twice.
 
-With update-mode aggregations each batch holds the new value of every
-key it changed, and the current table is the row of the latest batch per key
-(``latest_per_key``).
-
 ``NewRowsSink`` leaves out what earlier micro-batches have written, so its folders
 together hold each row once.  The written table itself tells what is a repeat; there
 is no second copy of it in a state store.
@@ -69,11 +65,3 @@ class NewRowsSink(BatchFolderSink):
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
-
-
-def latest_per_key(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, the row written by the latest micro-batch."""
-    rows = read_batches(spark, path)
-    value_cols = [c for c in rows.columns if c not in key and c != "batch_id"]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
