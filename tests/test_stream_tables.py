@@ -60,3 +60,10 @@ def test_late_page_views_count(spark, tmp_path):
     result = jobs.page_views_hourly_stream(spark, landing, str(tmp_path / "output"))
     views = {(r["page"], r["hour"]): r["views"] for r in result.withColumn("hour", F.col("window_start").cast("string")).collect()}
     assert views == {("/home", "2024-03-01 10:00:00"): 2, ("/home", "2024-03-20 10:00:00"): 1, ("/home", "2024-03-21 10:00:00"): 1}
+
+
+def test_late_visits_stay_in_the_clean_table(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    late_visits(spark, landing)
+    result = jobs.dedup_visits_stream(spark, landing, str(tmp_path / "output"))
+    assert sorted(r["visit_id"] for r in result.collect()) == [1, 2, 3, 4]

@@ -7,10 +7,10 @@ present have been processed (``availableNow``).  Stopping and restarting a
 job continues from the checkpoint: no file is skipped and none is counted
 twice.  Each job returns its final table as read back from storage.
 
-Event-time state of visits is bounded by a
+Only ``user_sessions_stream`` keeps event-time state.  It is bounded by a
 watermark whose delay is a parameter; the delay must exceed the lateness of the
-input, since rows later than the watermark are dropped by Spark.  Page views,
-hashtags, errors and orders drop no row for being late.
+input, since rows later than the watermark are dropped by Spark.  The other jobs
+drop no row for being late.
 """
 
 from __future__ import annotations
@@ -52,16 +52,15 @@ def _visits_once(path: str, lateness: str) -> NewRowsSink:
 def dedup_visits_stream(
     spark: SparkSession, source_dir: str, output_dir: str, lateness: str = "3 days", files_per_trigger: int = 1
 ) -> DataFrame:
-    """Append each visit once to a Parquet table (exactly-once file sink).
-
-    Repeated deliveries are dropped with state kept for ``lateness`` of event
-    time; a copy arriving later than that is older than the watermark and is
-    dropped as well."""
-    visits = _stream(spark, source_dir, files_per_trigger)
-    clean = visits.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["visit_id"])
-    table = f"{output_dir}/table"
-    _run(clean.select(*VISIT_COLUMNS).writeStream.format("parquet").option("path", table).outputMode("append"), output_dir)
-    return spark.read.parquet(table).select(*VISIT_COLUMNS)
+    """Append each visit once to a Parquet table.
+
+    Repeated deliveries are found by comparing each micro-batch with the visits
+    already in the table, as far as their ``ts`` is within ``lateness`` of the
+    batch's.  No visit is ever too late."""
+    visits = _stream(spark, source_dir, files_per_trigger).select(*VISIT_COLUMNS)
+    sink = _visits_once(f"{output_dir}/table", lateness)
+    _run(visits.writeStream.foreachBatch(sink), output_dir)
+    return read_batches(spark, sink.path).select(*VISIT_COLUMNS)
 
 
 def page_views_hourly_stream(
